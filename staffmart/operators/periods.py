@@ -50,13 +50,16 @@ def rolling_mean(df: DataFrame, measure: str, months: int, by: Sequence[str], sc
     """Trailing mean of ``measure`` over ``months`` calendar months per key.
 
     Missing months and NULL values are left out of the mean, not counted as
-    zero.  The window is partitioned by the keys, each partition holding one
-    row per month of one key.
+    zero.  A row without a month has an empty window.  The window is
+    partitioned by the keys, each partition holding one row per month of one
+    key.
     """
     w = (Window.partitionBy(*by).orderBy(month_index(month))
          .rangeBetween(-(months - 1), Window.currentRow))
-    return (df.withColumn(count_name, F.count(measure).over(w).cast("int"))
-            .withColumn("_sum", F.sum(measure).over(w))
+    dated = F.col(month).isNotNull()
+    return (df.withColumn(count_name, F.when(dated, F.count(measure).over(w)).otherwise(0)
+                          .cast("int"))
+            .withColumn("_sum", F.when(dated, F.sum(measure).over(w)))
             .withColumn(mean_name, exact_ratio("_sum", count_name, scale,
                                                numerator_scale=measure_scale, precision=precision))
             .drop("_sum"))

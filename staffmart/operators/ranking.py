@@ -24,8 +24,26 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def ensure_checkpoint_dir(spark) -> str:
+    """The session's reliable checkpoint folder.
+
+    Uses the folder the cluster names in ``spark.checkpoint.dir``; when the
+    session has none, falls back to ``_checkpoints`` under the table store
+    root, which is itself a shared location.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current is None:
+        from staffmart.sources.store import store_root
+        folder = spark.conf.get("spark.checkpoint.dir", None) or f"{store_root(spark)}/_checkpoints"
+        sc.setCheckpointDir(folder)
+        current = sc.getCheckpointDir()
+    return current
+
+
 def _sorted_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Globally sorted rows with ``_part`` (sorted partition) and ``_pos`` (index in it)."""
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     sorted_df = sorted_df.checkpoint(eager=True)
     return (sorted_df

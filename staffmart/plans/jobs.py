@@ -421,3 +421,34 @@ def executive_snapshot(spark: SparkSession, location: str,
 
 def run_full_refresh(spark: SparkSession, location: str) -> DataFrame:
     return rf.run_full_refresh(TableStore(spark), _model(spark, location))
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+def _stream_input(location: str, table: str) -> str:
+    """The table's files inside the source folder, in the stream reader's notation."""
+    return f"{location.rstrip('/')}::{table}.parquet"
+
+
+def streaming_sla_compliance(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly SLA compliance maintained incrementally from the stage-event stream."""
+    from staffmart.streaming import StreamPaths, sla_compliance_stream
+    source = _stream_input(location, "fact_stage_event")
+    paths = StreamPaths.for_job(spark, "sla_compliance", source)
+    return sla_compliance_stream(spark, source, paths).orderBy("month_start_date")
+
+
+def streaming_spend_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly job-board totals maintained incrementally from the daily-activity stream."""
+    from staffmart.streaming import StreamPaths, spend_monthly_stream
+    source = _stream_input(location, "fact_job_board_daily")
+    paths = StreamPaths.for_job(spark, "spend_monthly", source)
+    return spend_monthly_stream(spark, source, paths)
+
+
+def streaming_duplicate_stage_events(spark: SparkSession, location: str) -> DataFrame:
+    """Duplicate stage-event groups maintained incrementally from the event stream."""
+    from staffmart.streaming import StreamPaths, duplicate_events_stream
+    source = _stream_input(location, "fact_stage_event")
+    paths = StreamPaths.for_job(spark, "duplicate_stage_events", source)
+    return duplicate_events_stream(spark, source, paths)
