@@ -99,9 +99,15 @@ def open_at_month_end_by(df: DataFrame, start: str, end: str, grid: DataFrame, b
 
 
 def months_between_bounds(bounds: DataFrame) -> tuple[Column, Column]:
-    """First and last month of the calendar as scalar-subquery columns."""
-    one = bounds.select(month_start("min_date").alias("lo"), month_start("max_date").alias("hi"))
-    return one.select("lo").scalar(), one.select("hi").scalar()
+    """First and last month of the calendar as columns of one scalar subquery.
+
+    Both come from the same subquery expression, which Spark evaluates once
+    per query (subquery reuse), so the bounds cost a single pass over the
+    activity columns however often they are referenced.
+    """
+    months = bounds.select(F.struct(month_start("min_date").alias("lo"),
+                                    month_start("max_date").alias("hi")).alias("m")).scalar()
+    return months.getField("lo"), months.getField("hi")
 
 
 def dense_grid(members: DataFrame, bounds: DataFrame) -> DataFrame:

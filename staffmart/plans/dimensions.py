@@ -169,9 +169,10 @@ def recruiter_member_by_id(recruiters: DataFrame) -> DataFrame:
 
 
 def conformed_requisitions(model: Mapping[str, DataFrame], regions: DataFrame,
-                           specialties: DataFrame, recruiters: DataFrame) -> DataFrame:
-    """Every requisition row with its region, specialty and recruiter keys plus
-    the facility's rural flag and the role's hard-to-fill flag.
+                           specialties: DataFrame, recruiters: DataFrame | None = None) -> DataFrame:
+    """Every requisition row with its region and specialty keys (and recruiter
+    key when ``recruiters`` is given) plus the facility's rural flag and the
+    role's hard-to-fill flag.
 
     Facilities, roles and recruiters are first reduced to one row per id, so
     the joins keep the requisition rows exactly (none lost or multiplied).
@@ -181,21 +182,19 @@ def conformed_requisitions(model: Mapping[str, DataFrame], regions: DataFrame,
     roles = resolve_reference(model["dim_role"], "role_id", "specialty", specialties,
                               "specialty_name_upper", "specialty_key", "specialty_key",
                               flag="is_hard_to_fill")
-    members = recruiter_member_by_id(recruiters).withColumnRenamed("recruiter_id", "_rid")
     reqs = model["fact_requisition"]
-    return (reqs
-            .join(facilities, "facility_id", "left")
-            .join(roles, "role_id", "left")
-            .withColumn("_rid", trimmed("recruiter_id"))
-            .join(members, "_rid", "left")
-            .select(*reqs.columns,
-                    F.coalesce("region_key", unknown_key(regions, "region_key")).alias("region_key"),
-                    F.coalesce("specialty_key", unknown_key(specialties, "specialty_key"))
-                    .alias("specialty_key"),
-                    F.coalesce("recruiter_key", unknown_key(recruiters, "recruiter_key"))
-                    .alias("recruiter_key"),
-                    F.coalesce("is_rural", F.lit(False)).alias("is_rural"),
-                    F.coalesce("is_hard_to_fill", F.lit(False)).alias("is_hard_to_fill")))
+    out = reqs.join(facilities, "facility_id", "left").join(roles, "role_id", "left")
+    keys = [F.coalesce("region_key", unknown_key(regions, "region_key")).alias("region_key"),
+            F.coalesce("specialty_key", unknown_key(specialties, "specialty_key"))
+            .alias("specialty_key")]
+    if recruiters is not None:
+        members = recruiter_member_by_id(recruiters).withColumnRenamed("recruiter_id", "_rid")
+        out = out.withColumn("_rid", trimmed("recruiter_id")).join(members, "_rid", "left")
+        keys.append(F.coalesce("recruiter_key", unknown_key(recruiters, "recruiter_key"))
+                    .alias("recruiter_key"))
+    return out.select(*reqs.columns, *keys,
+                      F.coalesce("is_rural", F.lit(False)).alias("is_rural"),
+                      F.coalesce("is_hard_to_fill", F.lit(False)).alias("is_hard_to_fill"))
 
 
 def requisition_conformed_keys(model: Mapping[str, DataFrame], regions: DataFrame,

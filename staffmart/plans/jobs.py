@@ -126,7 +126,7 @@ def _publish_one(spark: SparkSession, name: str, table: DataFrame,
 
 def build_dim_specialty(spark: SparkSession, location: str) -> DataFrame:
     model = _model(spark, location)
-    d = _dims(model)
+    d = _dims(model).build_all()
     return _publish_one(spark, "dim_specialty", d.specialty, {
         "report_dimension_summary": dims.dimension_summary(d.specialty, d.region, d.recruiter),
         "report_specialty_listing": dims.specialty_listing(d.specialty)}).orderBy("specialty_key")
@@ -134,7 +134,7 @@ def build_dim_specialty(spark: SparkSession, location: str) -> DataFrame:
 
 def build_dim_region(spark: SparkSession, location: str) -> DataFrame:
     model = _model(spark, location)
-    d = _dims(model)
+    d = _dims(model).build_all()
     return _publish_one(spark, "dim_region", d.region, {
         "report_region_conformance": dims.region_conformance(model, d.region),
         "report_dimension_summary": dims.dimension_summary(d.specialty, d.region, d.recruiter),
@@ -143,7 +143,7 @@ def build_dim_region(spark: SparkSession, location: str) -> DataFrame:
 
 def build_dim_recruiter(spark: SparkSession, location: str) -> DataFrame:
     model = _model(spark, location)
-    d = _dims(model)
+    d = _dims(model).build_all()
     return _publish_one(spark, "dim_recruiter_conformed", d.recruiter, {
         "report_recruiter_conformance": dims.recruiter_conformance(model, d.recruiter),
         "report_dimension_summary": dims.dimension_summary(d.specialty, d.region, d.recruiter),
@@ -162,7 +162,7 @@ def recruiter_conformance(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dimension_summary(spark: SparkSession, location: str) -> DataFrame:
-    d = _dims(_model(spark, location))
+    d = _dims(_model(spark, location)).build_all()
     return dims.dimension_summary(d.specialty, d.region, d.recruiter)
 
 
@@ -358,7 +358,7 @@ def decline_reason_ranking(spark: SparkSession, location: str) -> DataFrame:
 # --- staffing risk and capacity -------------------------------------------------------------------
 
 def _risk(model, d: rf.Dimensions) -> DataFrame:
-    return marts.staffing_risk(model, d.region, d.specialty, d.recruiter)
+    return marts.staffing_risk(model, d.region, d.specialty)
 
 
 def build_fact_staffing_risk(spark: SparkSession, location: str) -> DataFrame:

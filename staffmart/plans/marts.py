@@ -316,7 +316,7 @@ RISK_COLUMNS = ("month_start_date", "region_key", "specialty_key", "region_name"
 
 
 def staffing_risk(model: Mapping[str, DataFrame], regions: DataFrame, specialties: DataFrame,
-                  recruiters: DataFrame, threshold_days: int = 60) -> DataFrame:
+                  threshold_days: int = 60) -> DataFrame:
     """Month-end backlog per region and specialty with its age profile.
 
     Requisitions are first collapsed per (cell, flags, open date, close
@@ -324,7 +324,7 @@ def staffing_risk(model: Mapping[str, DataFrame], regions: DataFrame, specialtie
     into the month ends at which they are open, so the expansion never grows
     with repeated or similar requisitions.  Only non-empty cells appear.
     """
-    reqs = conformed_requisitions(model, regions, specialties, recruiters)
+    reqs = conformed_requisitions(model, regions, specialties)
     collapsed = (reqs.where(F.col("open_date").isNotNull())
                  .groupBy("region_key", "specialty_key", "is_rural", "is_hard_to_fill",
                           "open_date", month_start("close_date").alias("close_month"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staffmart.functions import count_where, pct
 from staffmart.operators import quality as q
+from staffmart.sources.loader import Model
 from staffmart.sources.schema import (
     COMPOSITE_KEYS,
     DATE_COLUMNS,
@@ -28,15 +29,23 @@ from staffmart.sources.schema import (
 SLA = ("days_in_previous_stage", "sla_days_target", "sla_met_flag")
 
 
+def _open(model: Mapping[str, DataFrame], names=SOURCE_TABLES) -> None:
+    if isinstance(model, Model):
+        model.open_all(names)
+
+
 def row_counts(model: Mapping[str, DataFrame]) -> DataFrame:
+    _open(model)
     return q.row_counts({t: model[t] for t in SOURCE_TABLES})
 
 
 def date_coverage(model: Mapping[str, DataFrame]) -> DataFrame:
+    _open(model)
     return q.date_coverage(model, DATE_COLUMNS)
 
 
 def primary_key_quality(model: Mapping[str, DataFrame]) -> DataFrame:
+    _open(model)
     return q.primary_key_quality(model, PRIMARY_KEYS)
 
 
@@ -46,6 +55,7 @@ def composite_key_quality(model: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def orphan_counts(model: Mapping[str, DataFrame]) -> DataFrame:
+    _open(model)
     return q.orphan_counts(model, FOREIGN_KEYS)
 
 
@@ -122,6 +132,7 @@ def compare_tables(left: DataFrame, right: DataFrame, left_name: str, right_name
 
 def profiling_result_sets(model: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Every profiling report, by name."""
+    _open(model)
     return {
         "row_counts": row_counts(model),
         "date_coverage": date_coverage(model),

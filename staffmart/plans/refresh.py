@@ -11,8 +11,10 @@ run stopped half-way leaves the previous versions in place.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -65,35 +67,79 @@ def check_grain(name: str, df: DataFrame, grain: Grain | None = None, sample: in
         raise GrainViolation(f"{name}: grain {grain.keys} violated by {keys}")
 
 
+def _in_parallel(fn, items, workers: int):
+    """Run ``fn`` over ``items`` as concurrent Spark jobs; results in input order."""
+    items = list(items)
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def publish(store: TableStore, tables: Mapping[str, DataFrame],
             reports: Mapping[str, DataFrame] | None = None, run_id: str | None = None,
-            grains: Mapping[str, Grain] | None = None) -> list[Written]:
+            grains: Mapping[str, Grain] | None = None, parallel_jobs: int = 8) -> list[Written]:
     """Check every grain, then write every table and report, then commit once.
 
-    Reports (profiling and validation result sets) are written with the run
-    but have no grain to check.  Returns what was committed, with row counts
-    read back from the written files.
+    The tables are persisted first, so the grain checks, the reports derived
+    from them and the writes all read one computation; a lost cached block is
+    recomputed from lineage.  Independent checks and writes are submitted as
+    concurrent Spark jobs (up to ``parallel_jobs``), so many small outputs do
+    not queue behind each other.  Reports (profiling and validation result
+    sets) are written with the run but have no grain to check.  Returns what
+    was committed, with row counts.
     """
     run_id = run_id or new_run_id()
     grains = dict(GRAINS, **(grains or {}))
-    for name, df in tables.items():
-        if name in grains:
-            check_grain(name, df, grains[name])
-    written = []
-    for name, df in list(tables.items()) + list((reports or {}).items()):
-        w = store.write_version(name, df, run_id)
-        count = store.spark.read.parquet(w.path).count()
-        written.append(Written(name, w.path, count))
-    store.commit(run_id, written)
+    cached = [df.persist() for df in tables.values()]
+    try:
+        _in_parallel(lambda item: check_grain(item[0], item[1], grains[item[0]]),
+                     [(n, df) for n, df in tables.items() if n in grains], parallel_jobs)
+
+        def write(item) -> Written:
+            name, df = item
+            w = store.write_version(name, df, run_id)
+            count = df.count() if name in tables else store.spark.read.parquet(w.path).count()
+            return Written(name, w.path, count)
+
+        written = _in_parallel(write, list(tables.items()) + list((reports or {}).items()),
+                               parallel_jobs)
+        store.commit(run_id, written)
+    finally:
+        for df in cached:
+            df.unpersist()
     log.info("committed run %s: %s", run_id, [(w.table_name, w.row_count) for w in written])
     return written
 
 
-@dataclass
 class Dimensions:
-    specialty: DataFrame
-    region: DataFrame
-    recruiter: DataFrame
+    """The three conformed dimensions of one model, each built on first use.
+
+    Region is built before recruiter (recruiters carry region keys); a job
+    that needs only one dimension never builds the others.
+    """
+
+    def __init__(self, model: Mapping[str, DataFrame]) -> None:
+        self.model = model
+
+    @cached_property
+    def region(self) -> DataFrame:
+        return dims.dim_region(self.model)
+
+    @cached_property
+    def specialty(self) -> DataFrame:
+        return dims.dim_specialty(self.model)
+
+    @cached_property
+    def recruiter(self) -> DataFrame:
+        return dims.dim_recruiter(self.model, self.region)
+
+    def build_all(self) -> Dimensions:
+        """Build all three, the two independent ones concurrently."""
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(lambda name: getattr(self, name), ("region", "specialty")))
+        _ = self.recruiter
+        return self
 
     def as_tables(self) -> dict[str, DataFrame]:
         return {"dim_specialty": self.specialty, "dim_region": self.region,
@@ -101,9 +147,7 @@ class Dimensions:
 
 
 def build_dimensions(model: Mapping[str, DataFrame]) -> Dimensions:
-    """Region before recruiter (recruiters carry region keys), specialty alongside."""
-    region = dims.dim_region(model)
-    return Dimensions(dims.dim_specialty(model), region, dims.dim_recruiter(model, region))
+    return Dimensions(model)
 
 
 def build_marts(model: Mapping[str, DataFrame], d: Dimensions) -> dict[str, DataFrame]:
@@ -112,7 +156,7 @@ def build_marts(model: Mapping[str, DataFrame], d: Dimensions) -> dict[str, Data
         "fact_spend_effectiveness": marts.spend_effectiveness(model),
         "fact_quality_stability": marts.quality_stability(model),
         "fact_offer_decline_reasons": marts.offer_decline_reasons(model),
-        "fact_staffing_risk": marts.staffing_risk(model, d.region, d.specialty, d.recruiter),
+        "fact_staffing_risk": marts.staffing_risk(model, d.region, d.specialty),
         "fact_recruiter_capacity": marts.recruiter_capacity(model, d.recruiter),
     }
 
@@ -167,7 +211,7 @@ def run_full_refresh(store: TableStore, model: Mapping[str, DataFrame]) -> DataF
     before anything is written.  Returns one row per written table with its
     row count.
     """
-    d = build_dimensions(model)
+    d = build_dimensions(model).build_all()
     tables = {**d.as_tables(), **build_marts(model, d)}
     tables = {name: tables[name] for name in REFRESH_ORDER}
     _, written = build_and_publish(store, model, tables, d, profile=True)

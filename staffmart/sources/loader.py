@@ -11,6 +11,7 @@ defects as delivered.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,19 @@ class Model(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._names)
 
+    def open_all(self, names: Iterable[str] | None = None, workers: int = 8) -> None:
+        """Open (and schema-check) several tables concurrently.
+
+        Reading a footer is a short driver-side request per table; issuing
+        them together hides the round trips to the file system.
+        """
+        todo = [n for n in (names if names is not None else self._names) if n not in self._frames]
+        if not todo:
+            return
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(todo)))) as pool:
+            frames = list(pool.map(lambda n: read_table(self.spark, self.path(n), n), todo))
+        self._frames.update(zip(todo, frames))
+
 
 def load_model(spark: SparkSession, location: str, **kwargs) -> Model:
     """Open the recruiting tables stored under ``location`` (one parquet each)."""
@@ -120,6 +134,9 @@ def ingest_report(model: Model, tables: Iterable[str] = SOURCE_TABLES) -> DataFr
     Opening checks each schema eagerly, so a missing column or unreadable type
     fails the job before any row is returned.
     """
+    tables = list(tables)
+    if isinstance(model, Model):
+        model.open_all(tables)
     frames = [(name, model[name]) for name in tables]
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -143,8 +143,7 @@ def test_staffing_ages_and_threshold(spark):
                                        dict(req_id="c", open_date=d("2024-01-02"),
                                             close_date=d("2024-03-31"))])
     region, spec = dims.dim_region(m), dims.dim_specialty(m)
-    rec = dims.dim_recruiter(m, region)
-    risk = {r.month_start_date: r for r in marts.staffing_risk(m, region, spec, rec).collect()}
+    risk = {r.month_start_date: r for r in marts.staffing_risk(m, region, spec).collect()}
     mar = risk[d("2024-03-01")]
     assert (mar.open_reqs, mar.max_age_days, mar.reqs_over_threshold) == (2, 61, 1)
     assert mar.avg_age_days == Decimal("60.50")
