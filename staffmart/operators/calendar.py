@@ -47,19 +47,21 @@ def month_spine(bounds: DataFrame) -> DataFrame:
             .select("month_start_date", F.last_day("month_start_date").alias("month_end_date")))
 
 
-def open_interval_deltas(df: DataFrame, start: str, end: str, by: Sequence[str] = ()) -> DataFrame:
+def open_interval_deltas(df: DataFrame, start: str, end: str, by: Sequence[str] = (),
+                         weight: str | None = None) -> DataFrame:
     """``(by..., month_start_date, delta)`` summed per key: +1 where an interval
-    opens, -1 where it closes.
+    opens, -1 where it closes (``weight`` instead of 1 for pre-counted rows).
 
     Rows with a NULL start, or whose end falls in or before the start month,
     are never open at a month end and emit nothing.  Deltas are aggregated
     map-side, so a hot key costs one row per task before the shuffle.
     """
     s, e = month_start(start), month_start(end)
+    w = F.col(weight) if weight else F.lit(1)
     valid = df.where(F.col(start).isNotNull() & (F.col(end).isNull() | (e > s)))
-    opens = valid.select(*by, s.alias("month_start_date"), F.lit(1).alias("delta"))
+    opens = valid.select(*by, s.alias("month_start_date"), w.alias("delta"))
     closes = valid.where(F.col(end).isNotNull()).select(
-        *by, e.alias("month_start_date"), F.lit(-1).alias("delta"))
+        *by, e.alias("month_start_date"), (-w).alias("delta"))
     return (opens.unionByName(closes)
             .groupBy(*by, "month_start_date").agg(F.sum("delta").cast("bigint").alias("delta")))
 
@@ -81,14 +83,14 @@ def open_at_month_end(df: DataFrame, start: str, end: str, spine: DataFrame,
 
 
 def open_at_month_end_by(df: DataFrame, start: str, end: str, grid: DataFrame, by: str,
-                         name: str = "open_reqs_month_end") -> DataFrame:
+                         name: str = "open_reqs_month_end", weight: str | None = None) -> DataFrame:
     """Like ``open_at_month_end`` for every ``(by, month_start_date)`` row of ``grid``.
 
     The running total is partitioned by ``by``, so each window partition holds
     at most two rows per month of one key, however skewed the input is: the
     deltas were already collapsed per (key, month) before this shuffle.
     """
-    deltas = open_interval_deltas(df, start, end, by=[by])
+    deltas = open_interval_deltas(df, start, end, by=[by], weight=weight)
     rows = grid.select(by, "month_start_date", F.lit(0).cast("bigint").alias("delta"),
                        F.lit(True).alias("_on_grid")) \
         .unionByName(deltas.withColumn("_on_grid", F.lit(False)))

@@ -370,14 +370,21 @@ def recruiter_capacity(model: Mapping[str, DataFrame], recruiters: DataFrame) ->
     space-trimmed recruiter id (lowest key if several), else to Unknown.
     """
     members = recruiter_member_by_id(recruiters).withColumnRenamed("recruiter_id", "_rid")
-    reqs = (model["fact_requisition"].select("open_date", "close_date",
-                                             trimmed("recruiter_id").alias("_rid"))
-            .join(members, "_rid", "left")
-            .select("open_date", "close_date",
+    # One row per (recruiter id, open month, close month) before the member
+    # lookup: a recruiter holding a large share of requisitions becomes a few
+    # weighted rows instead of a skewed join key.
+    collapsed = (model["fact_requisition"].where(F.col("open_date").isNotNull())
+                 .groupBy(trimmed("recruiter_id").alias("_rid"),
+                          month_start("open_date").alias("open_month"),
+                          month_start("close_date").alias("close_month"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    reqs = (collapsed.join(members, "_rid", "left")
+            .select("open_month", "close_month", "n",
                     F.coalesce("recruiter_key", unknown_key(recruiters, "recruiter_key"))
                     .alias("recruiter_key")))
     grid = dense_grid(recruiters.select("recruiter_key"), activity_bounds(model))
-    loads = open_at_month_end_by(reqs, "open_date", "close_date", grid, "recruiter_key")
+    loads = open_at_month_end_by(reqs, "open_month", "close_month", grid, "recruiter_key",
+                                 weight="n")
     attrs = recruiters.select("recruiter_key", "recruiter_id", "capacity_target_open_reqs")
     target = F.col("capacity_target_open_reqs")
     return (loads.join(attrs, "recruiter_key", "left")
