@@ -84,27 +84,34 @@ def executive_snapshot(health: DataFrame, medians: DataFrame, spend: DataFrame,
                        quality: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """One row of headline figures for the month ``as_of``.
 
-    Each figure is a small keyed frame (one row at most) joined to the
-    reporting month by equality; a figure that has no value stays NULL.
+    Each figure comes from a small frame with at most one row; the frames are
+    stacked and reduced by one aggregation, so a figure that has no value
+    stays NULL and no join is needed.
     """
     month = _date(as_of)
-    base = health.sparkSession.range(1).select(month.alias("as_of_month"))
-    h = health.where(F.col("month_start_date") == month).select(
-        F.col("month_start_date").alias("as_of_month"),
-        F.col("open_reqs_month_end").alias("open_reqs"), "offer_accept_rate", "sla_compliance_rate")
-    m = medians.where(F.col("month_start_date") == month).select(
-        F.col("month_start_date").alias("as_of_month"), "median_time_to_fill_days")
-    c = latest_cost_per_hire(spend, as_of).select(month.alias("as_of_month"), "cost_per_hire")
-    a = (quality.where(F.col("month_start_date") <= month)
-         .agg(F.sum("hires").alias("_h"),
-              F.sum(F.when(_is_agency(), F.col("hires")).otherwise(0)).alias("_a"))
-         .select(month.alias("as_of_month"),
-                 exact_ratio("_a", "_h", 4).alias("agency_reliance_rate")))
-    return (base.join(h, "as_of_month", "left").join(m, "as_of_month", "left")
-            .join(c, "as_of_month", "left").join(a, "as_of_month", "left")
-            .select("as_of_month", F.col("open_reqs").cast("bigint"), "median_time_to_fill_days",
-                    "offer_accept_rate", "sla_compliance_rate", "cost_per_hire",
-                    "agency_reliance_rate"))
+    figures = {"open_reqs": "bigint", "median_time_to_fill_days": "decimal(10,2)",
+               "offer_accept_rate": "decimal(10,4)", "sla_compliance_rate": "decimal(10,4)",
+               "cost_per_hire": "decimal(18,2)", "agency_reliance_rate": "decimal(10,4)"}
+
+    def part(df: DataFrame, **cols: Column) -> DataFrame:
+        return df.select(*[(cols[name] if name in cols else F.lit(None)).cast(kind).alias(name)
+                           for name, kind in figures.items()])
+
+    h = health.where(F.col("month_start_date") == month)
+    parts = [
+        part(health.sparkSession.range(1)),
+        part(h, open_reqs=F.col("open_reqs_month_end"), offer_accept_rate=F.col("offer_accept_rate"),
+             sla_compliance_rate=F.col("sla_compliance_rate")),
+        part(medians.where(F.col("month_start_date") == month),
+             median_time_to_fill_days=F.col("median_time_to_fill_days")),
+        part(latest_cost_per_hire(spend, as_of), cost_per_hire=F.col("cost_per_hire")),
+        part(quality.where(F.col("month_start_date") <= month)
+             .agg(F.sum("hires").alias("_h"),
+                  F.sum(F.when(_is_agency(), F.col("hires")).otherwise(0)).alias("_a")),
+             agency_reliance_rate=exact_ratio("_a", "_h", 4)),
+    ]
+    return union_all(parts).agg(*[F.max(name).alias(name) for name in figures]).select(
+        month.alias("as_of_month"), *figures)
 
 
 def channel_mix(quality: DataFrame, spend: DataFrame, sources: DataFrame) -> DataFrame:
