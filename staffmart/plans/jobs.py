@@ -37,8 +37,14 @@ def _dims(model) -> rf.Dimensions:
 # --- ingestion and profiling ---------------------------------------------------------------------
 
 def ingest_sources(spark: SparkSession, location: str) -> DataFrame:
-    """Open the twelve tables with their declared schemas; fail on a mismatch."""
-    return ingest_report(_model(spark, location))
+    """Open the twelve tables with their declared schemas (failing on a
+    mismatch), register them as temporary views under their own names for
+    later SQL, and report rows and declared columns per table."""
+    model = _model(spark, location)
+    report = ingest_report(model)
+    for name in model:
+        model[name].createOrReplaceTempView(name)
+    return report
 
 
 def row_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -452,3 +458,24 @@ def streaming_duplicate_stage_events(spark: SparkSession, location: str) -> Data
     source = _stream_input(location, "fact_stage_event")
     paths = StreamPaths.for_job(spark, "duplicate_stage_events", source)
     return duplicate_events_stream(spark, source, paths)
+
+
+# --- further drill-downs --------------------------------------------------------------------------
+
+def stage_dwell_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Days spent per pipeline stage by month: where candidates wait longest."""
+    return measures.stage_dwell_monthly(_model(spark, location))
+
+
+def time_to_fill_by_region(spark: SparkSession, location: str) -> DataFrame:
+    """Closures and mean time-to-fill per close month and conformed region."""
+    model = _model(spark, location)
+    d = _dims(model)
+    reqs = dims.conformed_requisitions(model, d.region, d.specialty)
+    return measures.time_to_fill_by_region(reqs, d.region)
+
+
+def sla_compliance_by_recruiter(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly SLA compliance per conformed recruiter."""
+    model = _model(spark, location)
+    return measures.sla_compliance_by_recruiter(model, _dims(model).recruiter)

@@ -339,3 +339,60 @@ def decline_reconciliation(quality: DataFrame, reasons: DataFrame) -> DataFrame:
             .select(*keys, F.coalesce("_qa", zero).cast("bigint").alias("quality_declined"),
                     F.coalesce("_r", zero).cast("bigint").alias("reasons_declined"))
             .withColumn("is_consistent", F.col("quality_declined") == F.col("reasons_declined")))
+
+
+def stage_dwell_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
+    """Pipeline bottlenecks: per event month and stage left, how many moves
+    recorded their days in that stage, the mean days, and how many of the
+    moves with a target exceeded it."""
+    events = model["fact_stage_event"].where(F.col("days_in_previous_stage").isNotNull())
+    days = F.col("days_in_previous_stage")
+    targeted = F.col("sla_days_target").isNotNull()
+    return (events.groupBy(month_start("event_ts").alias("month_start_date"), "from_stage")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("moves"),
+                 F.sum(days).cast("bigint").alias("_days"),
+                 F.max(days).cast("int").alias("max_days_in_stage"),
+                 count_where(targeted).alias("moves_with_target"),
+                 count_where(targeted & (days > F.col("sla_days_target"))).alias("moves_over_target"))
+            .select("month_start_date", "from_stage", "moves",
+                    mean_of("_days", "moves", 2).alias("avg_days_in_stage"), "max_days_in_stage",
+                    "moves_with_target", "moves_over_target",
+                    exact_ratio("moves_over_target", "moves_with_target", 4).alias("over_target_rate")))
+
+
+def time_to_fill_by_region(conformed_reqs: DataFrame, regions: DataFrame) -> DataFrame:
+    """Closures and mean days to fill per close month and conformed region."""
+    both = conformed_reqs.where(F.col("open_date").isNotNull() & F.col("close_date").isNotNull())
+    names = regions.select("region_key", "region_name")
+    return (both.groupBy(month_start("close_date").alias("month_start_date"), "region_key")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("reqs_closed"),
+                 F.sum(F.datediff("close_date", "open_date")).alias("_days"))
+            .join(names, "region_key", "left")
+            .select("month_start_date", "region_key", "region_name", "reqs_closed",
+                    mean_of("_days", "reqs_closed", 2).alias("avg_time_to_fill_days")))
+
+
+def sla_compliance_by_recruiter(model: Mapping[str, DataFrame], recruiters: DataFrame) -> DataFrame:
+    """Monthly SLA compliance per conformed recruiter (trusting the flag).
+
+    Events are first reduced per (trimmed recruiter id, month) - the central
+    desk's share of events becomes one row per month and task - and only those
+    rows meet the recruiter members; unmatched or blank ids go to Unknown.
+    """
+    from staffmart.functions import trimmed
+    from staffmart.operators.conform import unknown_key
+    from staffmart.plans.dimensions import recruiter_member_by_id
+    per_id = (marts.sla_events(model)
+              .groupBy(trimmed("recruiter_id").alias("_rid"),
+                       month_start("event_ts").alias("month_start_date"))
+              .agg(F.count(F.lit(1)).alias("_events"), count_where(F.col("sla_met_flag")).alias("_met")))
+    members = recruiter_member_by_id(recruiters).withColumnRenamed("recruiter_id", "_rid")
+    keyed = per_id.join(members, "_rid", "left").withColumn(
+        "recruiter_key", F.coalesce("recruiter_key", unknown_key(recruiters, "recruiter_key")))
+    ids = recruiters.select("recruiter_key", "recruiter_id")
+    return (keyed.groupBy("month_start_date", "recruiter_key")
+            .agg(F.sum("_events").cast("bigint").alias("sla_events"),
+                 F.sum("_met").cast("bigint").alias("sla_met"))
+            .join(ids, "recruiter_key", "left")
+            .select("month_start_date", "recruiter_key", "recruiter_id", "sla_events", "sla_met",
+                    exact_ratio("sla_met", "sla_events", 4).alias("sla_compliance_rate")))
