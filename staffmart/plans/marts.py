@@ -188,31 +188,63 @@ SPEND_COLUMNS = ("month_start_date", "source_id", "campaign_id", "total_impressi
                  "total_offers", "total_hires", "cost_per_application", "cost_per_hire")
 
 
-def spend_effectiveness(model: Mapping[str, DataFrame]) -> DataFrame:
+def _ids_as_unknown(model: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """The model with NULL source and campaign ids renamed ``UNKNOWN`` up front."""
+    from staffmart.sources.loader import model_from_frames
+    frames = {name: model[name] for name in model}
+    for name in ("fact_job_board_daily", "fact_application"):
+        frames[name] = frames[name].withColumns({
+            "source_id": F.coalesce("source_id", F.lit(UNKNOWN)),
+            "campaign_id": F.coalesce("campaign_id", F.lit(UNKNOWN))})
+    return model_from_frames(frames[next(iter(frames))].sparkSession, frames)
+
+
+def spend_effectiveness(model: Mapping[str, DataFrame], keep_unfunded: bool = False,
+                        match_unknown: bool = False) -> DataFrame:
     """Spend rows with attributed offers and hires and unit costs.
 
-    Starts from the spend groups: outcomes without spend in that month,
-    source and campaign are not shown.  NULL ids never match and are shown
-    as ``UNKNOWN`` only after the join.
+    By default this starts from the spend groups: outcomes without spend in
+    that month, source and campaign are not shown, NULL ids never match and
+    are shown as ``UNKNOWN`` only after the join.  Two opt-in corrections:
+
+    * ``match_unknown`` renames NULL ids to ``UNKNOWN`` before grouping and
+      matching, so outcomes with a missing id meet the spend with a missing
+      (or literal ``UNKNOWN``) id;
+    * ``keep_unfunded`` keeps every (month, source, campaign) found in spend
+      or in outcomes - hires from unpaid channels appear with NULL spend.
+      Rows are then combined by grouping on the stored keys, so NULL ids
+      group together.
     """
+    if match_unknown:
+        model = _ids_as_unknown(model)
     keys = ["month_start_date", "source_id", "campaign_id"]
     zero = F.lit(0).cast("bigint")
-
-    def cond(other: str) -> list:
-        return [F.col(f"s.{k}") == F.col(f"{other}.{k}") for k in keys]
-
-    spend = spend_monthly(model).alias("s")
-    offers = attributed_offers_monthly(model).alias("o")
-    hires = attributed_hires_monthly(model).alias("h")
-    joined = spend.join(offers, cond("o"), "left").join(hires, cond("h"), "left")
+    spend = spend_monthly(model)
+    offers = attributed_offers_monthly(model)
+    hires = attributed_hires_monthly(model)
+    if keep_unfunded:
+        measures = [c for c in spend.columns if c not in keys]
+        joined = (spend.unionByName(offers, allowMissingColumns=True)
+                  .unionByName(hires, allowMissingColumns=True)
+                  .groupBy(*keys)
+                  .agg(*[F.sum(c).cast(spend.schema[c].dataType).alias(c) for c in measures],
+                       F.sum("total_offers").alias("total_offers"),
+                       F.sum("total_hires").alias("total_hires")))
+        base = {k: F.col(k) for k in keys}
+    else:
+        def cond(other: str) -> list:
+            return [F.col(f"s.{k}") == F.col(f"{other}.{k}") for k in keys]
+        joined = (spend.alias("s").join(offers.alias("o"), cond("o"), "left")
+                  .join(hires.alias("h"), cond("h"), "left"))
+        base = {k: F.col(f"s.{k}") for k in keys}
     return joined.select(
-        F.col("s.month_start_date").alias("month_start_date"),
-        F.coalesce(F.col("s.source_id"), F.lit(UNKNOWN)).alias("source_id"),
-        F.coalesce(F.col("s.campaign_id"), F.lit(UNKNOWN)).alias("campaign_id"),
+        base["month_start_date"].alias("month_start_date"),
+        F.coalesce(base["source_id"], F.lit(UNKNOWN)).alias("source_id"),
+        F.coalesce(base["campaign_id"], F.lit(UNKNOWN)).alias("campaign_id"),
         "total_impressions", "total_clicks", "total_apply_starts", "total_applications",
         "total_spend_usd",
-        F.coalesce("total_offers", zero).alias("total_offers"),
-        F.coalesce("total_hires", zero).alias("total_hires"),
+        F.coalesce("total_offers", zero).cast("bigint").alias("total_offers"),
+        F.coalesce("total_hires", zero).cast("bigint").alias("total_hires"),
         exact_ratio("total_spend_usd", "total_applications", 2, numerator_scale=2, precision=18)
         .alias("cost_per_application"),
         exact_ratio("total_spend_usd", F.coalesce("total_hires", zero), 2, numerator_scale=2,

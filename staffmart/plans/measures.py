@@ -114,21 +114,23 @@ def executive_snapshot(health: DataFrame, medians: DataFrame, spend: DataFrame,
         month.alias("as_of_month"), *figures)
 
 
-def channel_mix(quality: DataFrame, spend: DataFrame, sources: DataFrame) -> DataFrame:
-    """Hires, hire share, spend and cost per hire by source type, unpaid
-    sources included; NULL type (unknown source) forms its own row."""
-    hires = quality.select("source_type", F.col("hires").alias("_h"),
+def channel_mix(quality: DataFrame, spend: DataFrame, sources: DataFrame,
+                by: str = "source_type") -> DataFrame:
+    """Hires, hire share, spend and cost per hire by a source attribute
+    (``source_type``, ``channel``, ``is_paid`` or ``source_id``), unpaid
+    sources included; a NULL attribute (unknown source) forms its own row."""
+    hires = quality.select(by, F.col("hires").alias("_h"),
                            F.lit(None).cast("decimal(18,2)").alias("_s"))
-    types = sources.select("source_id", "source_type")
-    spent = (spend.join(types, "source_id", "left")
-             .select("source_type", F.lit(None).cast("bigint").alias("_h"),
-                     F.col("total_spend_usd").alias("_s")))
-    by_type = hires.unionByName(spent).groupBy("source_type").agg(
+    keyed = spend if by == "source_id" else spend.join(sources.select("source_id", by),
+                                                      "source_id", "left")
+    spent = keyed.select(by, F.lit(None).cast("bigint").alias("_h"),
+                         F.col("total_spend_usd").alias("_s"))
+    by_value = hires.unionByName(spent).groupBy(by).agg(
         F.coalesce(F.sum("_h"), F.lit(0)).cast("bigint").alias("hires"),
         F.sum("_s").cast("decimal(18,2)").alias("total_spend_usd"))
     total = quality.agg(F.sum("hires")).scalar()
-    return by_type.select(
-        "source_type", "hires", exact_ratio("hires", total, 4).alias("hire_share"),
+    return by_value.select(
+        by, "hires", exact_ratio("hires", total, 4).alias("hire_share"),
         "total_spend_usd",
         exact_ratio("total_spend_usd", "hires", 2, numerator_scale=2, precision=18)
         .alias("cost_per_hire"))

@@ -215,3 +215,36 @@ def test_approximate_quantiles_stay_within_the_rank_bound(spark):
             allowed = max(1, math.floor(0.01 * n))
             ok = {values[i - 1] for i in range(max(1, r - allowed), min(n, r + allowed) + 1)}
             assert v in ok
+
+
+def test_spend_mart_options_keep_unfunded_hires_and_match_missing_ids(spark):
+    board = [(d("2024-01-10"), "S1", "C1", 1, 1, 1, 1, Decimal("100.00")),
+             (d("2024-03-10"), "S2", None, 1, 1, 1, 1, Decimal("50.00"))]
+    apps = [dict(application_id="a1", source_id="S1", campaign_id="C1"),
+            dict(application_id="a2", source_id="S2", campaign_id=None)]
+    hires = [dict(hire_id="h1", application_id="a1", start_date=d("2024-02-02")),
+             dict(hire_id="h2", application_id="a2", start_date=d("2024-03-02"))]
+    m = model(spark, fact_job_board_daily=board, fact_application=apps, fact_hire_hris=hires)
+
+    def rows(df):
+        return {(r.month_start_date, r.source_id, r.campaign_id): r for r in df.collect()}
+
+    kept = rows(marts.spend_effectiveness(m, keep_unfunded=True))
+    feb = kept[(d("2024-02-01"), "S1", "C1")]
+    assert (feb.total_hires, feb.total_spend_usd, feb.cost_per_hire) == (1, None, None)
+    assert sum(r.total_spend_usd or 0 for r in kept.values()) == Decimal("150.00")
+    matched = rows(marts.spend_effectiveness(m, match_unknown=True))
+    mar = matched[(d("2024-03-01"), "S2", "UNKNOWN")]
+    assert (mar.total_hires, mar.cost_per_hire) == (1, Decimal("50.00"))
+
+
+def test_channel_mix_by_paid_flag(spark):
+    sources = spark.createDataFrame([("S1", "Job Board", "Online", True), ("S2", "Referral", "Internal", False)],
+                                    "source_id string, source_type string, channel string, is_paid boolean")
+    quality = spark.createDataFrame([(d("2024-01-01"), "S1", True, 3), (d("2024-01-01"), "S2", False, 1)],
+                                    "month_start_date date, source_id string, is_paid boolean, hires bigint")
+    spend = spark.createDataFrame([(d("2024-01-01"), "S1", Decimal("30.00"))],
+                                  "month_start_date date, source_id string, total_spend_usd decimal(18,2)")
+    got = {r.is_paid: r for r in measures.channel_mix(quality, spend, sources, by="is_paid").collect()}
+    assert (got[True].hires, got[True].hire_share, got[True].cost_per_hire) == (3, Decimal("0.7500"), Decimal("10.00"))
+    assert (got[False].total_spend_usd, got[False].cost_per_hire) == (None, None)
