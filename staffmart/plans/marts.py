@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffmart.functions import clean, count_where, exact_ratio, mean_of, month_start, trimmed
@@ -351,28 +351,72 @@ def staffing_risk(model: Mapping[str, DataFrame], regions: DataFrame, specialtie
                   threshold_days: int = 60) -> DataFrame:
     """Month-end backlog per region and specialty with its age profile.
 
-    Requisitions are first collapsed per (cell, flags, open date, close
-    month) - far fewer groups than rows - and only these groups are expanded
-    into the month ends at which they are open, so the expansion never grows
-    with repeated or similar requisitions.  Only non-empty cells appear.
+    Only non-empty cells appear.  Nothing is expanded per requisition:
+
+    * counts, age totals, threshold breaches and the rural and hard-to-fill
+      splits are running totals of per-month deltas (+ where a requisition
+      opens or crosses the age threshold, - where it closes), because the age
+      at a month end is ``last_day - open_date`` and so sums as
+      ``open * last_day - sum(open_date)``;
+    * the maximum age needs the oldest open requisition, and among the
+      requisitions of a cell that close in the same month only the one that
+      opened first can be the oldest.  So one row per (cell, close month) is
+      expanded into the months it is open - bounded by cells x close months,
+      however many requisitions there are - and these rows also give the
+      dense set of months in which the cell has open requisitions.
     """
     reqs = conformed_requisitions(model, regions, specialties)
-    collapsed = (reqs.where(F.col("open_date").isNotNull())
-                 .groupBy("region_key", "specialty_key", "is_rural", "is_hard_to_fill",
-                          "open_date", month_start("close_date").alias("close_month"))
-                 .agg(F.count(F.lit(1)).alias("n")))
-    _, last_month = months_between_bounds(activity_bounds(model))
-    expanded = open_months(collapsed, "open_date", "close_month", last_month)
-    age = F.datediff(F.last_day("month_start_date"), F.col("open_date"))
+    cell = ["region_key", "specialty_key"]
+    open_m, close_m = month_start("open_date"), month_start("close_date")
+    valid = (reqs.where(F.col("open_date").isNotNull()
+                        & (F.col("close_date").isNull() | (close_m > open_m)))
+             .groupBy(*cell, "is_rural", "is_hard_to_fill", "open_date",
+                      close_m.alias("close_month"))
+             .agg(F.count(F.lit(1)).alias("n")))
     n = F.col("n")
-    cells = expanded.groupBy("month_start_date", "region_key", "specialty_key").agg(
-        F.sum(n).cast("bigint").alias("open_reqs"),
-        F.sum(n * age).cast("bigint").alias("_age_total"),
-        F.max(age).cast("int").alias("max_age_days"),
-        F.sum(F.when(age > threshold_days, n).otherwise(0)).cast("bigint").alias("reqs_over_threshold"),
-        F.sum(F.when(F.col("is_rural"), n).otherwise(0)).cast("bigint").alias("rural_open_reqs"),
-        F.sum(F.when(F.col("is_hard_to_fill"), n).otherwise(0)).cast("bigint")
-        .alias("hard_to_fill_open_reqs"))
+    over_from = month_start(F.date_add("open_date", threshold_days + 1))
+    breaches = F.col("close_month").isNull() | (over_from < F.col("close_month"))
+    weights = {"d_open": n, "d_epoch": n * F.unix_date("open_date"),
+               "d_rural": F.when(F.col("is_rural"), n).otherwise(0),
+               "d_hard": F.when(F.col("is_hard_to_fill"), n).otherwise(0)}
+
+    def event(month, sign, over):
+        return F.struct(month.alias("month_start_date"),
+                        *[(w * sign).alias(k) for k, w in weights.items()],
+                        over.alias("d_over"))
+
+    zero = F.lit(0).cast("bigint")
+    events = valid.select(*cell, F.explode(F.array(
+        event(open_m, 1, zero),
+        event(over_from, 0, F.when(breaches, n).otherwise(0)),
+        event(F.col("close_month"), -1, F.when(breaches, -n).otherwise(0)),
+    )).alias("e")).select(*cell, "e.*").where(F.col("month_start_date").isNotNull())
+    deltas = events.groupBy(*cell, "month_start_date").agg(
+        *[F.sum(k).alias(k) for k in (*weights, "d_over")])
+
+    _, last_month = months_between_bounds(activity_bounds(model))
+    oldest = (valid.groupBy(*cell, "close_month").agg(F.min("open_date").alias("oldest_open")))
+    open_cells = (open_months(oldest, "oldest_open", "close_month", last_month)
+                  .groupBy(*cell, "month_start_date")
+                  .agg(F.min("oldest_open").alias("oldest_open")))
+
+    rows = (open_cells.select(*cell, "month_start_date", "oldest_open",
+                              *[zero.alias(k) for k in (*weights, "d_over")])
+            .unionByName(deltas.withColumn("oldest_open", F.lit(None).cast("date"))))
+    w = Window.partitionBy(*cell).orderBy("month_start_date").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = rows.select(*cell, "month_start_date", "oldest_open",
+                          *[F.sum(k).over(w).alias(k) for k in (*weights, "d_over")]) \
+        .where(F.col("oldest_open").isNotNull())
+    month_end = F.unix_date(F.last_day("month_start_date"))
+    cells = running.select(
+        "month_start_date", *cell,
+        F.col("d_open").cast("bigint").alias("open_reqs"),
+        (F.col("d_open") * month_end - F.col("d_epoch")).alias("_age_total"),
+        F.datediff(F.last_day("month_start_date"), "oldest_open").cast("int").alias("max_age_days"),
+        F.col("d_over").cast("bigint").alias("reqs_over_threshold"),
+        F.col("d_rural").cast("bigint").alias("rural_open_reqs"),
+        F.col("d_hard").cast("bigint").alias("hard_to_fill_open_reqs"))
     region_names = regions.select("region_key", "region_name")
     specialty_names = specialties.select("specialty_key", "specialty_name")
     return (cells.join(region_names, "region_key", "left")

@@ -248,3 +248,55 @@ def test_channel_mix_by_paid_flag(spark):
     got = {r.is_paid: r for r in measures.channel_mix(quality, spend, sources, by="is_paid").collect()}
     assert (got[True].hires, got[True].hire_share, got[True].cost_per_hire) == (3, Decimal("0.7500"), Decimal("10.00"))
     assert (got[False].total_spend_usd, got[False].cost_per_hire) == (None, None)
+
+
+def test_staffing_risk_matches_a_brute_force_expansion(spark):
+    import calendar
+    import random
+    rnd = random.Random(7)
+    start = d("2023-01-01")
+    facilities = [dict(facility_id=f"f{i}", region=rnd.choice(["West", "East", None]),
+                       is_rural=rnd.choice([True, False, None])) for i in range(4)]
+    roles = [dict(role_id=f"r{i}", specialty=rnd.choice(["ICU", "ER"]),
+                  is_hard_to_fill=rnd.choice([True, None])) for i in range(3)]
+    reqs = []
+    for i in range(300):
+        o = start + dt.timedelta(days=rnd.randrange(0, 500))
+        c = rnd.choice([None, o + dt.timedelta(days=rnd.randrange(-40, 400))])
+        reqs.append(dict(req_id=str(i), facility_id=rnd.choice(["f0", "f1", "f2", "f3", "zz", None]),
+                         role_id=rnd.choice(["r0", "r1", "r2", None]),
+                         open_date=rnd.choice([o, o, o, None]), close_date=c))
+    m = model(spark, dim_facility=facilities, dim_role=roles, fact_requisition=reqs)
+    region, spec = dims.dim_region(m), dims.dim_specialty(m)
+    keyed = {r.req_id: r for r in dims.conformed_requisitions(m, region, spec).collect()}
+    dates = [x for r in reqs for x in (r["open_date"], r["close_date"]) if x]
+    last = max(dates).replace(day=1)
+    want = {}
+    for r in reqs:
+        o, c = r["open_date"], r["close_date"]
+        if o is None:
+            continue
+        k = keyed[r["req_id"]]
+        month = o.replace(day=1)
+        while month <= last:
+            end = month.replace(day=calendar.monthrange(month.year, month.month)[1])
+            if c is not None and c <= end:
+                break
+            age = (end - o).days
+            cell = want.setdefault((month, k.region_key, k.specialty_key), [0, 0, 0, 0, 0, 0])
+            cell[0] += 1
+            cell[1] += age
+            cell[2] = max(cell[2], age)
+            cell[3] += age > 60
+            cell[4] += k.is_rural
+            cell[5] += k.is_hard_to_fill
+            month = (end + dt.timedelta(days=1))
+    got = {(r.month_start_date, r.region_key, r.specialty_key):
+           [r.open_reqs, r.avg_age_days, r.max_age_days, r.reqs_over_threshold, r.rural_open_reqs,
+            r.hard_to_fill_open_reqs]
+           for r in marts.staffing_risk(m, region, spec).collect()}
+    assert set(got) == set(want)
+    for key, (n, total, mx, over, rural, hard) in want.items():
+        g = got[key]
+        assert g[0] == n and g[2] == mx and g[3:] == [over, rural, hard]
+        assert abs(g[1] - Decimal(total) / n) <= Decimal("0.005")
