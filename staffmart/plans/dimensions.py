@@ -169,20 +169,25 @@ def recruiter_member_by_id(recruiters: DataFrame) -> DataFrame:
 
 
 def conformed_requisitions(model: Mapping[str, DataFrame], regions: DataFrame,
-                           specialties: DataFrame, recruiters: DataFrame | None = None) -> DataFrame:
+                           specialties: DataFrame, recruiters: DataFrame | None = None,
+                           reqs: DataFrame | None = None) -> DataFrame:
     """Every requisition row with its region and specialty keys (and recruiter
     key when ``recruiters`` is given) plus the facility's rural flag and the
     role's hard-to-fill flag.
 
     Facilities, roles and recruiters are first reduced to one row per id, so
     the joins keep the requisition rows exactly (none lost or multiplied).
+    ``reqs`` may replace the requisition table with requisitions already
+    collapsed per reference (with a count column): aggregating callers do so,
+    so that a dominant or NULL facility or role id reaches the joins as a
+    handful of rows rather than as a skewed key.
     """
     facilities = resolve_reference(model["dim_facility"], "facility_id", "region", regions,
                                    "region_name_upper", "region_key", "region_key", flag="is_rural")
     roles = resolve_reference(model["dim_role"], "role_id", "specialty", specialties,
                               "specialty_name_upper", "specialty_key", "specialty_key",
                               flag="is_hard_to_fill")
-    reqs = model["fact_requisition"]
+    reqs = reqs if reqs is not None else model["fact_requisition"]
     out = reqs.join(facilities, "facility_id", "left").join(roles, "role_id", "left")
     keys = [F.coalesce("region_key", unknown_key(regions, "region_key")).alias("region_key"),
             F.coalesce("specialty_key", unknown_key(specialties, "specialty_key"))

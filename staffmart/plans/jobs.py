@@ -249,8 +249,7 @@ def sla_compliance_by_stage(spark: SparkSession, location: str) -> DataFrame:
 def time_to_fill_by_specialty(spark: SparkSession, location: str) -> DataFrame:
     model = _model(spark, location)
     d = _dims(model)
-    reqs = dims.conformed_requisitions(model, d.region, d.specialty)
-    return measures.time_to_fill_by_specialty(reqs, d.specialty)
+    return measures.time_to_fill_by_specialty(model, d.region, d.specialty)
 
 
 def stage_activity_monthly(spark: SparkSession, location: str) -> DataFrame:
@@ -471,8 +470,7 @@ def time_to_fill_by_region(spark: SparkSession, location: str) -> DataFrame:
     """Closures and mean time-to-fill per close month and conformed region."""
     model = _model(spark, location)
     d = _dims(model)
-    reqs = dims.conformed_requisitions(model, d.region, d.specialty)
-    return measures.time_to_fill_by_region(reqs, d.region)
+    return measures.time_to_fill_by_region(model, d.region, d.specialty)
 
 
 def sla_compliance_by_recruiter(spark: SparkSession, location: str) -> DataFrame:

@@ -365,14 +365,16 @@ def staffing_risk(model: Mapping[str, DataFrame], regions: DataFrame, specialtie
       however many requisitions there are - and these rows also give the
       dense set of months in which the cell has open requisitions.
     """
-    reqs = conformed_requisitions(model, regions, specialties)
     cell = ["region_key", "specialty_key"]
     open_m, close_m = month_start("open_date"), month_start("close_date")
-    valid = (reqs.where(F.col("open_date").isNotNull()
-                        & (F.col("close_date").isNull() | (close_m > open_m)))
-             .groupBy(*cell, "is_rural", "is_hard_to_fill", "open_date",
-                      close_m.alias("close_month"))
-             .agg(F.count(F.lit(1)).alias("n")))
+    per_reference = (model["fact_requisition"]
+                     .where(F.col("open_date").isNotNull()
+                            & (F.col("close_date").isNull() | (close_m > open_m)))
+                     .groupBy("facility_id", "role_id", "open_date", close_m.alias("close_month"))
+                     .agg(F.count(F.lit(1)).alias("n")))
+    valid = (conformed_requisitions(model, regions, specialties, reqs=per_reference)
+             .groupBy(*cell, "is_rural", "is_hard_to_fill", "open_date", "close_month")
+             .agg(F.sum("n").alias("n")))
     n = F.col("n")
     over_from = month_start(F.date_add("open_date", threshold_days + 1))
     breaches = F.col("close_month").isNull() | (over_from < F.col("close_month"))

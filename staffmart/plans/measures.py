@@ -257,17 +257,37 @@ def sla_compliance_by_stage(model: Mapping[str, DataFrame]) -> DataFrame:
         F.col("met").alias("sla_met"), exact_ratio("met", "events", 4).alias("sla_compliance_rate"))
 
 
-def time_to_fill_by_specialty(conformed_reqs: DataFrame, specialties: DataFrame) -> DataFrame:
-    both = conformed_reqs.where(F.col("open_date").isNotNull() & F.col("close_date").isNotNull())
-    names = specialties.select("specialty_key", "specialty_name")
-    return (both.groupBy(month_start("close_date").alias("month_start_date"), "specialty_key")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("reqs_closed"),
-                 F.sum(F.datediff("close_date", "open_date")).alias("_days"))
-            .join(names, "specialty_key", "left")
-            .select("month_start_date", "specialty_key", "specialty_name", "reqs_closed",
+def _closures_by_reference(model: Mapping[str, DataFrame]) -> DataFrame:
+    """Closed requisitions collapsed per facility, role and close month, with
+    their count and total days open - the input of the per-key time-to-fill
+    drill-downs, so skewed references reach the lookups as single rows."""
+    reqs = model["fact_requisition"]
+    return (reqs.where(F.col("open_date").isNotNull() & F.col("close_date").isNotNull())
+            .groupBy("facility_id", "role_id", month_start("close_date").alias("month_start_date"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.datediff("close_date", "open_date")).alias("days")))
+
+
+def _time_to_fill_by(model: Mapping[str, DataFrame], regions: DataFrame, specialties: DataFrame,
+                     key: str, names: DataFrame) -> DataFrame:
+    from staffmart.plans.dimensions import conformed_requisitions
+    conformed = conformed_requisitions(model, regions, specialties,
+                                       reqs=_closures_by_reference(model))
+    name = [c for c in names.columns if c != key][0]
+    return (conformed.groupBy("month_start_date", key)
+            .agg(F.sum("n").cast("bigint").alias("reqs_closed"), F.sum("days").alias("_days"))
+            .join(names, key, "left")
+            .select("month_start_date", key, name, "reqs_closed",
                     mean_of("_days", "reqs_closed", 2).alias("avg_time_to_fill_days")))
 
 
+def time_to_fill_by_specialty(model: Mapping[str, DataFrame], regions: DataFrame,
+                              specialties: DataFrame) -> DataFrame:
+    """Closures and mean days to fill per close month and conformed specialty."""
+    return _time_to_fill_by(model, regions, specialties, "specialty_key",
+                            specialties.select("specialty_key", "specialty_name"))
+
+
 def stage_activity_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
     """Events and distinct applications touched per month and event type.
 
@@ -362,16 +382,11 @@ def stage_dwell_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
                     exact_ratio("moves_over_target", "moves_with_target", 4).alias("over_target_rate")))
 
 
-def time_to_fill_by_region(conformed_reqs: DataFrame, regions: DataFrame) -> DataFrame:
+def time_to_fill_by_region(model: Mapping[str, DataFrame], regions: DataFrame,
+                           specialties: DataFrame) -> DataFrame:
     """Closures and mean days to fill per close month and conformed region."""
-    both = conformed_reqs.where(F.col("open_date").isNotNull() & F.col("close_date").isNotNull())
-    names = regions.select("region_key", "region_name")
-    return (both.groupBy(month_start("close_date").alias("month_start_date"), "region_key")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("reqs_closed"),
-                 F.sum(F.datediff("close_date", "open_date")).alias("_days"))
-            .join(names, "region_key", "left")
-            .select("month_start_date", "region_key", "region_name", "reqs_closed",
-                    mean_of("_days", "reqs_closed", 2).alias("avg_time_to_fill_days")))
+    return _time_to_fill_by(model, regions, specialties, "region_key",
+                            regions.select("region_key", "region_name"))
 
 
 def sla_compliance_by_recruiter(model: Mapping[str, DataFrame], recruiters: DataFrame) -> DataFrame:
