@@ -63,9 +63,12 @@ def _partition_offsets(pos: DataFrame, value: Column | None) -> DataFrame:
         aggs.append(F.coalesce(F.sum(value), F.lit(0)).alias("_total"))
     per_part = pos.groupBy("_part").agg(*aggs)
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding,
+                                                     Window.unboundedFollowing)
     out = per_part.withColumn("_row_offset", F.coalesce(F.sum("_rows").over(w), F.lit(0)))
     if value is not None:
-        out = out.withColumn("_value_offset", F.coalesce(F.sum("_total").over(w), F.lit(0)))
+        out = (out.withColumn("_value_offset", F.coalesce(F.sum("_total").over(w), F.lit(0)))
+               .withColumn("_grand_total", F.sum("_total").over(everything)))
     return F.broadcast(out.drop("_rows", *(["_total"] if value is not None else [])))
 
 
@@ -79,17 +82,21 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
 
 
 def running_total(df: DataFrame, order: Sequence[Column], value: str, rank_name: str,
-                  total_name: str) -> DataFrame:
-    """Add a 1..N position and the cumulative sum of ``value`` up to each row."""
+                  total_name: str, grand_total_name: str | None = None) -> DataFrame:
+    """Add a 1..N position and the cumulative sum of ``value`` up to each row
+    (and, with ``grand_total_name``, the sum over all rows, taken from the
+    per-partition totals rather than another pass over the data)."""
     pos = _sorted_positions(df, order)
     offsets = _partition_offsets(pos, F.col(value))
     within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (pos.join(offsets, "_part")
-            .withColumn(rank_name, (F.col("_row_offset") + F.col("_pos") + 1).cast("int"))
-            .withColumn(total_name, (F.col("_value_offset")
-                                     + F.coalesce(F.sum(value).over(within), F.lit(0))).cast("bigint"))
-            .drop("_part", "_pos", "_row_offset", "_value_offset"))
+    out = (pos.join(offsets, "_part")
+           .withColumn(rank_name, (F.col("_row_offset") + F.col("_pos") + 1).cast("int"))
+           .withColumn(total_name, (F.col("_value_offset")
+                                    + F.coalesce(F.sum(value).over(within), F.lit(0))).cast("bigint")))
+    if grand_total_name:
+        out = out.withColumn(grand_total_name, F.col("_grand_total").cast("bigint"))
+    return out.drop("_part", "_pos", "_row_offset", "_value_offset", "_grand_total")
 
 
 def competition_rank(df: DataFrame, value: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -196,12 +196,11 @@ def workload_pareto(capacity: DataFrame, recruiters: DataFrame,
     rows = (capacity.where(F.col("month_start_date") == _date(as_of))
             .join(known, "recruiter_key", "left_semi")
             .select("recruiter_key", "recruiter_id", "open_reqs_month_end"))
-    total = rows.agg(F.sum("open_reqs_month_end")).scalar()
     ranked = running_total(rows, [F.col("open_reqs_month_end").desc(), F.col("recruiter_key")],
-                           "open_reqs_month_end", "load_rank", "cumulative_open_reqs")
+                           "open_reqs_month_end", "load_rank", "cumulative_open_reqs", "_total")
     return ranked.select("recruiter_key", "recruiter_id", "open_reqs_month_end", "load_rank",
                          "cumulative_open_reqs",
-                         exact_ratio("cumulative_open_reqs", total, 4).alias("cumulative_share"))
+                         exact_ratio("cumulative_open_reqs", "_total", 4).alias("cumulative_share"))
 
 
 def spend_by_source(spend: DataFrame) -> DataFrame:
