@@ -53,9 +53,13 @@ class StreamPaths:
         return cls(checkpoint=f"{base}/_checkpoint", updates=f"{base}/updates")
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str,
+                files_per_trigger: int = 100) -> DataFrame:
     """Stream the files of a source table in arrival order with its declared schema.
 
+    Each micro-batch takes at most ``files_per_trigger`` new files, oldest
+    first, which bounds the batch size when a large backlog has landed.
+
     ``path`` is a landing folder, optionally followed by ``::<glob>`` to pick
     the table's files from a shared folder (for example
     ``/landing::fact_stage_event*.parquet``).
