@@ -112,11 +112,14 @@ def data_completeness_by_month(spark: SparkSession, location: str) -> DataFrame:
 
 
 def profile_sources(spark: SparkSession, location: str) -> DataFrame:
-    """The profiling pass, written to the store; returns the per-table summary."""
-    model = _model(spark, location)
-    summary, results = profiling.profile_sources(model)
-    reports = {"profile_sources": summary, **{f"profile_{k}": v for k, v in results.items()}}
-    written = rf.publish(TableStore(spark), {}, reports)
+    """The profiling pass (one scan per table for the single-table checks),
+    written to the store; returns the per-table summary."""
+    from staffmart.plans.profile_pass import ProfilePass
+    with ProfilePass(_model(spark, location)) as run:
+        results = run.results()
+        reports = {"profile_sources": run.summary(results),
+                   **{f"profile_{k}": v for k, v in results.items()}}
+        written = rf.publish(TableStore(spark), {}, reports)
     path = next(w.path for w in written if w.table_name == "profile_sources")
     return spark.read.parquet(path).drop("created_ts").orderBy("table_name")
 

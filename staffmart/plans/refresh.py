@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from staffmart.operators.quality import grain_violations
 from staffmart.plans import dimensions as dims
-from staffmart.plans import marts, measures, profiling
+from staffmart.plans import marts, measures
 from staffmart.sources.store import TableStore, Written, new_run_id
 
 log = logging.getLogger(__name__)
@@ -193,11 +193,15 @@ def build_and_publish(store: TableStore, model: Mapping[str, DataFrame],
     reports: dict[str, DataFrame] = {}
     if d is not None:
         reports.update(validation_reports(model, d, tables))
-    if profile:
-        summary, results = profiling.profile_sources(model)
-        reports["profile_sources"] = summary
-        reports.update({f"profile_{k}": v for k, v in results.items()})
-    written = publish(store, tables, reports)
+    if not profile:
+        written = publish(store, tables, reports)
+    else:
+        from staffmart.plans.profile_pass import ProfilePass
+        with ProfilePass(model) as run:
+            results = run.results()
+            reports["profile_sources"] = run.summary(results)
+            reports.update({f"profile_{k}": v for k, v in results.items()})
+            written = publish(store, tables, reports)
     by_name = {w.table_name: w for w in written}
     frames = {name: store.spark.read.parquet(by_name[name].path).drop("created_ts")
               for name in tables}

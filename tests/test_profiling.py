@@ -108,3 +108,22 @@ def test_compare_tables_detects_copies_and_differences(spark):
     other = left.limit(1)
     diff = profiling.compare_tables(left, other, "a", "b").collect()[0]
     assert not diff.is_copy and diff.left_only_rows == 1 and diff.right_only_rows == 0
+
+
+def test_single_scan_pass_equals_the_individual_checks(spark, data_root):
+    import os
+
+    from staffmart.plans.profile_pass import ProfilePass
+    from staffmart.sources.loader import load_model
+    for scale in ("sf0.01", "odd"):
+        model = load_model(spark, os.path.join(data_root, scale))
+        individual = profiling.profiling_result_sets(model)
+        with ProfilePass(model) as run:
+            combined = run.results()
+            assert list(combined) == list(individual)
+            for name, df in combined.items():
+                want = individual[name]
+                assert [(f.name, f.dataType) for f in df.schema] == \
+                    [(f.name, f.dataType) for f in want.schema], name
+                assert df.collect() == want.collect(), name
+            assert run.summary(combined).collect() == profiling.profile_summary(individual).collect()
