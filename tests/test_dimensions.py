@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from staffmart.plans import dimensions as dims
+from staffmart.sources.loader import model_from_frames
 from tests.builders import d, model
 
 
@@ -61,12 +62,10 @@ def test_recruiters_keep_null_region_key_and_get_unknown(spark):
 def test_keys_do_not_depend_on_partitioning(spark):
     labels = [(f"r{i}", f"Specialty {i % 37:02d} {'x' * (i % 3)}") for i in range(500)]
     m1 = model(spark, dim_role=labels)
-    m2 = model(spark, dim_role=list(reversed(labels)))
-    frames2 = dict(m2)
-    frames2 = {k: m2[k] for k in frames2}
-    frames2["dim_role"] = frames2["dim_role"].repartition(7)
-    from staffmart.sources.loader import model_from_frames
-    m2 = model_from_frames(spark, frames2)
+    reversed_model = model(spark, dim_role=list(reversed(labels)))
+    frames = {name: reversed_model[name] for name in reversed_model}
+    frames["dim_role"] = frames["dim_role"].repartition(7)
+    m2 = model_from_frames(spark, frames)
     a = rows(dims.dim_specialty(m1), "specialty_key", "specialty_name")
     b = rows(dims.dim_specialty(m2), "specialty_key", "specialty_name")
     assert a == b and [k for k, _ in a] == list(range(1, len(a) + 1))
