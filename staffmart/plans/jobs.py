@@ -480,3 +480,8 @@ def sla_compliance_by_recruiter(spark: SparkSession, location: str) -> DataFrame
     """Monthly SLA compliance per conformed recruiter."""
     model = _model(spark, location)
     return measures.sla_compliance_by_recruiter(model, _dims(model).recruiter)
+
+
+def offer_acceptance_speed_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Days from offer to acceptance per offer month and application source."""
+    return marts.offer_acceptance_speed_monthly(_model(spark, location))

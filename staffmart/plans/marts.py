@@ -297,6 +297,34 @@ def offer_declines_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
         exact_ratio("declined_offers", "offers", 4).alias("offer_decline_rate"))
 
 
+def offer_acceptance_speed_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
+    """Days from offer to acceptance per offer month and application source.
+
+    Offers with status exactly 'Accepted', an offer date and a non-negative
+    ``time_to_accept_days`` (negative values are lifecycle-rule violations)
+    are attributed like the other outcomes.  The exact median uses Spark's
+    weighted ``percentile`` over (days, pairs) groups, so repeated
+    applications weigh in without expanding rows.
+    """
+    days = F.col("time_to_accept_days")
+    accepted = (model["fact_offer"]
+                .where((F.col("offer_status") == "Accepted") & F.col("offer_date").isNotNull()
+                       & (days >= 0))
+                .groupBy("application_id", month_start("offer_date").alias("month_start_date"),
+                         days.alias("days"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    pairs = attribute(accepted, application_rows(model), ("n",))
+    return pairs.groupBy("month_start_date", _source_or_unknown()).agg(
+        F.sum("_w_n").cast("bigint").alias("accepted_offers"),
+        F.sum(F.col("_w_n") * F.col("days")).alias("_days"),
+        F.percentile(F.col("days"), F.lit(0.5), F.col("_w_n")).alias("_median"),
+        F.max("days").cast("int").alias("max_days_to_accept")) \
+        .select("month_start_date", "source_id", "accepted_offers",
+                mean_of("_days", "accepted_offers", 2).alias("avg_days_to_accept"),
+                F.col("_median").cast("decimal(10,2)").alias("median_days_to_accept"),
+                "max_days_to_accept")
+
+
 QUALITY_COLUMNS = ("month_start_date", "source_id", "source_type", "channel", "is_paid", "hires",
                    "early_attrition_hires_90d", "early_attrition_rate_90d", "offers",
                    "declined_offers", "offer_decline_rate", "avg_performance_rating_6mo")
