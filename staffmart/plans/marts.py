@@ -14,6 +14,7 @@ hot or repeated id costs one row, not a fan-out.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -39,24 +40,39 @@ UNKNOWN = "UNKNOWN"
 
 # --- calendar -------------------------------------------------------------------------------
 
-def activity_bounds(model: Mapping[str, DataFrame]) -> DataFrame:
+Period = tuple[_dt.date | None, _dt.date | None]
+
+
+def activity_bounds(model: Mapping[str, DataFrame], period: Period | None = None) -> DataFrame:
     """Earliest and latest activity date: requisition open and close dates,
-    offer dates and stage-event dates."""
+    offer dates and stage-event dates.
+
+    ``period`` optionally fixes the first and/or last date of the reporting
+    calendar instead (for example to stop a far-future typo from stretching
+    every month-end series); month-end counts still include everything that
+    opened before the first month.
+    """
     reqs = model["fact_requisition"]
-    return date_bounds([(reqs, "open_date"), (reqs, "close_date"),
-                        (model["fact_offer"], "offer_date"),
-                        (model["fact_stage_event"], "event_ts")])
+    bounds = date_bounds([(reqs, "open_date"), (reqs, "close_date"),
+                          (model["fact_offer"], "offer_date"),
+                          (model["fact_stage_event"], "event_ts")])
+    if period is None:
+        return bounds
+    first, last = period
+    return bounds.select(
+        (F.lit(first) if first else F.col("min_date")).cast("date").alias("min_date"),
+        (F.lit(last) if last else F.col("max_date")).cast("date").alias("max_date"))
 
 
-def reporting_months(model: Mapping[str, DataFrame]) -> DataFrame:
-    return month_spine(activity_bounds(model))
+def reporting_months(model: Mapping[str, DataFrame], period: Period | None = None) -> DataFrame:
+    return month_spine(activity_bounds(model, period))
 
 
 # --- enterprise health measures ---------------------------------------------------------------
 
-def open_reqs_month_end(model: Mapping[str, DataFrame]) -> DataFrame:
+def open_reqs_month_end(model: Mapping[str, DataFrame], period: Period | None = None) -> DataFrame:
     return open_at_month_end(model["fact_requisition"], "open_date", "close_date",
-                             reporting_months(model))
+                             reporting_months(model, period))
 
 
 def time_to_fill_parts(model: Mapping[str, DataFrame]) -> DataFrame:
@@ -111,12 +127,12 @@ HEALTH_COLUMNS = ("month_start_date", "open_reqs_month_end", "reqs_closed_in_mon
                   "sla_compliance_rate")
 
 
-def enterprise_health(model: Mapping[str, DataFrame]) -> DataFrame:
+def enterprise_health(model: Mapping[str, DataFrame], period: Period | None = None) -> DataFrame:
     """Month-end backlog, closures and time-to-fill, offer acceptance and SLA
     compliance on the dense reporting calendar; empty months give 0 counts
     and NULL averages and rates."""
     zero = F.lit(0).cast("bigint")
-    return (open_reqs_month_end(model)
+    return (open_reqs_month_end(model, period)
             .join(time_to_fill_parts(model), "month_start_date", "left")
             .join(offer_decision_parts(model), "month_start_date", "left")
             .join(sla_parts(model), "month_start_date", "left")
@@ -376,7 +392,7 @@ RISK_COLUMNS = ("month_start_date", "region_key", "specialty_key", "region_name"
 
 
 def staffing_risk(model: Mapping[str, DataFrame], regions: DataFrame, specialties: DataFrame,
-                  threshold_days: int = 60) -> DataFrame:
+                  threshold_days: int = 60, period: Period | None = None) -> DataFrame:
     """Month-end backlog per region and specialty with its age profile.
 
     Only non-empty cells appear.  Nothing is expanded per requisition:
@@ -424,7 +440,7 @@ def staffing_risk(model: Mapping[str, DataFrame], regions: DataFrame, specialtie
     deltas = events.groupBy(*cell, "month_start_date").agg(
         *[F.sum(k).alias(k) for k in (*weights, "d_over")])
 
-    _, last_month = months_between_bounds(activity_bounds(model))
+    first_month, last_month = months_between_bounds(activity_bounds(model, period))
     oldest = (valid.groupBy(*cell, "close_month").agg(F.min("open_date").alias("oldest_open")))
     open_cells = (open_months(oldest, "oldest_open", "close_month", last_month)
                   .groupBy(*cell, "month_start_date")
@@ -437,7 +453,7 @@ def staffing_risk(model: Mapping[str, DataFrame], regions: DataFrame, specialtie
         Window.unboundedPreceding, Window.currentRow)
     running = rows.select(*cell, "month_start_date", "oldest_open",
                           *[F.sum(k).over(w).alias(k) for k in (*weights, "d_over")]) \
-        .where(F.col("oldest_open").isNotNull())
+        .where(F.col("oldest_open").isNotNull() & (F.col("month_start_date") >= first_month))
     month_end = F.unix_date(F.last_day("month_start_date"))
     cells = running.select(
         "month_start_date", *cell,
@@ -468,7 +484,8 @@ CAPACITY_COLUMNS = ("month_start_date", "recruiter_key", "recruiter_id", "open_r
                     "capacity_target_open_reqs", "capacity_gap", "is_over_capacity")
 
 
-def recruiter_capacity(model: Mapping[str, DataFrame], recruiters: DataFrame) -> DataFrame:
+def recruiter_capacity(model: Mapping[str, DataFrame], recruiters: DataFrame,
+                       period: Period | None = None) -> DataFrame:
     """Month-end open requisitions per conformed recruiter against the target.
 
     Every member (Unknown included) gets a row for every reporting month,
@@ -488,7 +505,7 @@ def recruiter_capacity(model: Mapping[str, DataFrame], recruiters: DataFrame) ->
             .select("open_month", "close_month", "n",
                     F.coalesce("recruiter_key", unknown_key(recruiters, "recruiter_key"))
                     .alias("recruiter_key")))
-    grid = dense_grid(recruiters.select("recruiter_key"), activity_bounds(model))
+    grid = dense_grid(recruiters.select("recruiter_key"), activity_bounds(model, period))
     loads = open_at_month_end_by(reqs, "open_month", "close_month", grid, "recruiter_key",
                                  weight="n")
     attrs = recruiters.select("recruiter_key", "recruiter_id", "capacity_target_open_reqs")

@@ -300,3 +300,17 @@ def test_staffing_risk_matches_a_brute_force_expansion(spark):
         g = got[key]
         assert g[0] == n and g[2] == mx and g[3:] == [over, rural, hard]
         assert abs(g[1] - Decimal(total) / n) <= Decimal("0.005")
+
+
+def test_explicit_reporting_period_keeps_earlier_backlog(spark):
+    m = model(spark, fact_requisition=reqs(BACKLOG) + [
+        dict(req_id="typo", open_date=d("2024-01-15"), close_date=d("2090-01-01"))])
+    period = (d("2024-02-01"), d("2024-03-31"))
+    health = by_month(marts.enterprise_health(m, period), "open_reqs_month_end")
+    assert health == {d("2024-02-01"): 2, d("2024-03-01"): 2}
+    region, spec = dims.dim_region(m), dims.dim_specialty(m)
+    risk = {r.month_start_date: r.open_reqs for r in marts.staffing_risk(m, region, spec, period=period).collect()}
+    assert risk == health
+    rec = dims.dim_recruiter(m, region)
+    cap = by_month(marts.recruiter_capacity(m, rec, period), "open_reqs_month_end")
+    assert cap == health
