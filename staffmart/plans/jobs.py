@@ -48,66 +48,82 @@ def ingest_sources(spark: SparkSession, location: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Rows of every raw table, largest first."""
     return profiling.row_counts(_model(spark, location))
 
 
 def date_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Earliest and latest value of each date column per table."""
     return profiling.date_coverage(_model(spark, location))
 
 
 def primary_key_quality(spark: SparkSession, location: str) -> DataFrame:
+    """NULL, blank and duplicate values of each single-column key, worst first."""
     return profiling.primary_key_quality(_model(spark, location))
 
 
 def composite_key_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Missing parts and duplicates of the job-board (date, source, campaign) key."""
     return profiling.composite_key_quality(_model(spark, location))
 
 
 def orphan_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Child rows whose foreign key matches no parent, per relationship."""
     return profiling.orphan_counts(_model(spark, location))
 
 
 def rule_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Rows breaking each lifecycle and time-order rule, most violations first."""
     return profiling.rule_violations(_model(spark, location))
 
 
 def duplicate_stage_events(spark: SparkSession, location: str) -> DataFrame:
+    """The fifty largest groups of stage events repeating the same content."""
     return profiling.duplicate_stage_events(_model(spark, location))
 
 
 def sla_inconsistency(spark: SparkSession, location: str) -> DataFrame:
+    """Stage events whose SLA flag contradicts days in stage versus target."""
     return profiling.sla_inconsistency(_model(spark, location))
 
 
 def sla_mismatch_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    """The two directions of a wrong SLA flag."""
     return profiling.sla_mismatch_breakdown(_model(spark, location))
 
 
 def sla_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Measurable stage events, those flagged met and those actually late."""
     return profiling.sla_totals(_model(spark, location))
 
 
 def sla_percentages(spark: SparkSession, location: str) -> DataFrame:
+    """The SLA totals as percentages of measurable stage events."""
     return profiling.sla_percentages(_model(spark, location))
 
 
 def requisition_readiness(spark: SparkSession, location: str) -> DataFrame:
+    """NULL and blank shares of the requisition fields behind backlog KPIs."""
     return profiling.requisition_readiness(_model(spark, location))
 
 
 def offer_readiness(spark: SparkSession, location: str) -> DataFrame:
+    """NULL and blank shares of offer fields, and declines without a reason."""
     return profiling.offer_readiness(_model(spark, location))
 
 
 def hire_readiness(spark: SparkSession, location: str) -> DataFrame:
+    """NULL shares of hire start dates and early-attrition flags."""
     return profiling.hire_readiness(_model(spark, location))
 
 
 def sla_readiness(spark: SparkSession, location: str) -> DataFrame:
+    """NULL shares of the stage-event SLA fields."""
     return profiling.sla_readiness(_model(spark, location))
 
 
 def data_completeness_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """SLA field completeness of stage events per event month."""
     return profiling.data_completeness_by_month(_model(spark, location))
 
 
@@ -134,6 +150,7 @@ def _publish_one(spark: SparkSession, name: str, table: DataFrame,
 
 
 def build_dim_specialty(spark: SparkSession, location: str) -> DataFrame:
+    """Build, validate and publish the conformed specialty dimension."""
     model = _model(spark, location)
     d = _dims(model).build_all()
     return _publish_one(spark, "dim_specialty", d.specialty, {
@@ -142,6 +159,7 @@ def build_dim_specialty(spark: SparkSession, location: str) -> DataFrame:
 
 
 def build_dim_region(spark: SparkSession, location: str) -> DataFrame:
+    """Build, validate and publish the conformed region dimension."""
     model = _model(spark, location)
     d = _dims(model).build_all()
     return _publish_one(spark, "dim_region", d.region, {
@@ -151,6 +169,7 @@ def build_dim_region(spark: SparkSession, location: str) -> DataFrame:
 
 
 def build_dim_recruiter(spark: SparkSession, location: str) -> DataFrame:
+    """Build, validate and publish the conformed recruiter dimension."""
     model = _model(spark, location)
     d = _dims(model).build_all()
     return _publish_one(spark, "dim_recruiter_conformed", d.recruiter, {
@@ -161,33 +180,40 @@ def build_dim_recruiter(spark: SparkSession, location: str) -> DataFrame:
 
 
 def region_conformance(spark: SparkSession, location: str) -> DataFrame:
+    """Cleaned region values that match no region member."""
     model = _model(spark, location)
     return dims.region_conformance(model, dims.dim_region(model))
 
 
 def recruiter_conformance(spark: SparkSession, location: str) -> DataFrame:
+    """Trimmed recruiter ids on facts that match no recruiter member."""
     model = _model(spark, location)
     return dims.recruiter_conformance(model, _dims(model).recruiter)
 
 
 def dimension_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Members, Unknown rows and recruiters lacking a region key per dimension."""
     d = _dims(_model(spark, location)).build_all()
     return dims.dimension_summary(d.specialty, d.region, d.recruiter)
 
 
 def specialty_listing(spark: SparkSession, location: str) -> DataFrame:
+    """The first fifty specialty members by key."""
     return dims.specialty_listing(dims.dim_specialty(_model(spark, location)))
 
 
 def region_listing(spark: SparkSession, location: str) -> DataFrame:
+    """Every region member by name, Unknown last."""
     return dims.region_listing(dims.dim_region(_model(spark, location)))
 
 
 def recruiter_listing(spark: SparkSession, location: str) -> DataFrame:
+    """The first fifty recruiter members by name and id, Unknown last."""
     return dims.recruiter_listing(_dims(_model(spark, location)).recruiter)
 
 
 def requisition_conformed_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Every requisition with its conformed region, specialty and recruiter keys."""
     model = _model(spark, location)
     d = _dims(model)
     return dims.requisition_conformed_keys(model, d.region, d.specialty, d.recruiter)
@@ -196,30 +222,37 @@ def requisition_conformed_keys(spark: SparkSession, location: str) -> DataFrame:
 # --- calendar and enterprise health -----------------------------------------------------------
 
 def date_bounds(spark: SparkSession, location: str) -> DataFrame:
+    """Earliest and latest activity date, the bounds of the reporting calendar."""
     return marts.activity_bounds(_model(spark, location))
 
 
 def month_spine(spark: SparkSession, location: str) -> DataFrame:
+    """Every month between the activity bounds with its first and last day."""
     return marts.reporting_months(_model(spark, location)).orderBy("month_start_date")
 
 
 def open_reqs_month_end(spark: SparkSession, location: str) -> DataFrame:
+    """Requisitions open at each month end of the reporting calendar."""
     return marts.open_reqs_month_end(_model(spark, location)).orderBy("month_start_date")
 
 
 def time_to_fill_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Closures and mean days to fill per close month."""
     return marts.time_to_fill_monthly(_model(spark, location)).orderBy("month_start_date")
 
 
 def offer_acceptance_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Offers decided and accepted per offer month, with the acceptance rate."""
     return marts.offer_acceptance_monthly(_model(spark, location)).orderBy("month_start_date")
 
 
 def sla_compliance_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """SLA compliance of stage events per event month."""
     return marts.sla_compliance_monthly(_model(spark, location)).orderBy("month_start_date")
 
 
 def build_fact_enterprise_health(spark: SparkSession, location: str) -> DataFrame:
+    """Build, check and publish the monthly enterprise health mart."""
     health = marts.enterprise_health(_model(spark, location))
     return _publish_one(spark, "fact_enterprise_health", health, {
         "report_health_recent_months": measures.health_recent_months(health)}) \
@@ -227,67 +260,81 @@ def build_fact_enterprise_health(spark: SparkSession, location: str) -> DataFram
 
 
 def health_recent_months(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty latest months of the enterprise health mart."""
     return measures.health_recent_months(marts.enterprise_health(_model(spark, location)))
 
 
 def quarterly_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Enterprise health rolled up to calendar quarters."""
     model = _model(spark, location)
     return measures.quarterly_rollup(marts.enterprise_health(model), model) \
         .orderBy("quarter_start_date")
 
 
 def median_time_to_fill(spark: SparkSession, location: str) -> DataFrame:
+    """Exact median days to fill per close month."""
     return measures.median_time_to_fill(_model(spark, location)).orderBy("month_start_date")
 
 
 def approx_time_to_fill_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and 90th percentile of days to fill per month."""
     return measures.approx_time_to_fill_quantiles(_model(spark, location)) \
         .orderBy("month_start_date")
 
 
 def sla_compliance_by_stage(spark: SparkSession, location: str) -> DataFrame:
+    """SLA compliance per event month and stage entered."""
     return measures.sla_compliance_by_stage(_model(spark, location))
 
 
 def time_to_fill_by_specialty(spark: SparkSession, location: str) -> DataFrame:
+    """Closures and mean days to fill per close month and conformed specialty."""
     model = _model(spark, location)
     d = _dims(model)
     return measures.time_to_fill_by_specialty(model, d.region, d.specialty)
 
 
 def stage_activity_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Events and distinct applications per month and event type."""
     return measures.stage_activity_monthly(_model(spark, location))
 
 
 # --- spend ----------------------------------------------------------------------------------------
 
 def spend_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Job-board totals per month, source and campaign."""
     return marts.spend_monthly(_model(spark, location))
 
 
 def applications_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Applications per apply month, source and campaign."""
     return marts.applications_monthly(_model(spark, location))
 
 
 def attributed_offers_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Offers attributed to their application's source and campaign per month."""
     return marts.attributed_offers_monthly(_model(spark, location))
 
 
 def attributed_hires_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Hires attributed to their application's source and campaign per month."""
     return marts.attributed_hires_monthly(_model(spark, location))
 
 
 def build_fact_spend_effectiveness(spark: SparkSession, location: str) -> DataFrame:
+    """Build, check and publish the monthly spend mart."""
     spend = marts.spend_effectiveness(_model(spark, location))
     return _publish_one(spark, "fact_spend_effectiveness", spend, {
         "report_spend_spot_check": measures.spend_spot_check(spend)})
 
 
 def spend_spot_check(spark: SparkSession, location: str) -> DataFrame:
+    """Top twenty-five spend mart rows by newest month, then highest spend."""
     return measures.spend_spot_check(marts.spend_effectiveness(_model(spark, location)))
 
 
 def spend_grain_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Spend mart keys that repeat or lack a month."""
     from staffmart.operators.quality import grain_violations
     keys = ("month_start_date", "source_id", "campaign_id")
     return grain_violations(marts.spend_effectiveness(_model(spark, location)), keys,
@@ -296,69 +343,83 @@ def spend_grain_violations(spark: SparkSession, location: str) -> DataFrame:
 
 def latest_cost_per_hire(spark: SparkSession, location: str,
                          as_of: _dt.date | str = AS_OF) -> DataFrame:
+    """Cost per hire of the latest month up to the reporting date that has one."""
     return measures.latest_cost_per_hire(marts.spend_effectiveness(_model(spark, location)), as_of)
 
 
 def period_change(spark: SparkSession, location: str) -> DataFrame:
+    """Month-over-month and year-over-year change of monthly spend per source."""
     return measures.spend_period_change(marts.spend_effectiveness(_model(spark, location)))
 
 
 def rolling_average(spark: SparkSession, location: str) -> DataFrame:
+    """Trailing three-calendar-month average of monthly spend per source."""
     return measures.spend_rolling_average(marts.spend_effectiveness(_model(spark, location)))
 
 
 # --- quality and stability ------------------------------------------------------------------------
 
 def early_attrition_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Hires, early leavers and mean rating per start month and source."""
     return marts.early_attrition_monthly(_model(spark, location))
 
 
 def offer_declines_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Offers, declines and decline rate per offer month and source."""
     return marts.offer_declines_monthly(_model(spark, location))
 
 
 def build_fact_quality_stability(spark: SparkSession, location: str) -> DataFrame:
+    """Build, check and publish the monthly hire-quality mart."""
     quality = marts.quality_stability(_model(spark, location))
     return _publish_one(spark, "fact_quality_stability", quality, {
         "report_quality_spot_check": measures.quality_spot_check(quality)})
 
 
 def build_fact_offer_decline_reasons(spark: SparkSession, location: str) -> DataFrame:
+    """Build, check and publish the monthly decline-reason mart."""
     reasons = marts.offer_decline_reasons(_model(spark, location))
     return _publish_one(spark, "fact_offer_decline_reasons", reasons, {
         "report_reasons_spot_check": measures.reasons_spot_check(reasons)})
 
 
 def quality_spot_check(spark: SparkSession, location: str) -> DataFrame:
+    """Top twenty-five quality mart rows by newest month, then hires and offers."""
     return measures.quality_spot_check(marts.quality_stability(_model(spark, location)))
 
 
 def reasons_spot_check(spark: SparkSession, location: str) -> DataFrame:
+    """Top twenty-five decline-reason rows by newest month, then declines."""
     return measures.reasons_spot_check(marts.offer_decline_reasons(_model(spark, location)))
 
 
 def decline_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Declines in the quality mart against the decline-reason mart."""
     model = _model(spark, location)
     return measures.decline_reconciliation(marts.quality_stability(model),
                                            marts.offer_decline_reasons(model))
 
 
 def agency_reliance(spark: SparkSession, location: str) -> DataFrame:
+    """Share of hires sourced through agencies per month."""
     return measures.agency_reliance(marts.quality_stability(_model(spark, location))) \
         .orderBy("month_start_date")
 
 
 def channel_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Hires, hire share, spend and cost per hire by source type."""
     model = _model(spark, location)
     return measures.channel_mix(marts.quality_stability(model), marts.spend_effectiveness(model),
                                 model["dim_source"])
 
 
 def stability_by_segment(spark: SparkSession, location: str) -> DataFrame:
+    """Hire volume, attrition and decline rates for paid and unpaid sources."""
     return measures.stability_by_segment(marts.quality_stability(_model(spark, location)))
 
 
 def decline_reason_ranking(spark: SparkSession, location: str) -> DataFrame:
+    """Decline reasons ranked by count with their share of all declines."""
     return measures.decline_reason_ranking(marts.offer_decline_reasons(_model(spark, location))) \
         .orderBy("reason_rank", "decline_reason")
 
@@ -370,11 +431,13 @@ def _risk(model, d: rf.Dimensions) -> DataFrame:
 
 
 def build_fact_staffing_risk(spark: SparkSession, location: str) -> DataFrame:
+    """Build, check and publish the monthly staffing-risk mart."""
     model = _model(spark, location)
     return _publish_one(spark, "fact_staffing_risk", _risk(model, _dims(model)), {})
 
 
 def build_fact_recruiter_capacity(spark: SparkSession, location: str) -> DataFrame:
+    """Build, check and publish the monthly recruiter-capacity mart."""
     model = _model(spark, location)
     capacity = marts.recruiter_capacity(model, _dims(model).recruiter)
     return _publish_one(spark, "fact_recruiter_capacity", capacity, {
@@ -382,22 +445,26 @@ def build_fact_recruiter_capacity(spark: SparkSession, location: str) -> DataFra
 
 
 def risk_heatmap(spark: SparkSession, location: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
+    """Specialty-by-region backlog of one month with specialty totals and ranks."""
     model = _model(spark, location)
     return measures.risk_heatmap(_risk(model, _dims(model)), as_of)
 
 
 def rural_comparison(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly rural and non-rural backlog with the rural share."""
     model = _model(spark, location)
     return measures.rural_comparison(_risk(model, _dims(model))).orderBy("month_start_date")
 
 
 def over_capacity_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Recruiters over capacity per month among those with a target."""
     model = _model(spark, location)
     return measures.over_capacity_summary(marts.recruiter_capacity(model, _dims(model).recruiter)) \
         .orderBy("month_start_date")
 
 
 def workload_pareto(spark: SparkSession, location: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
+    """Recruiters of one month ranked by load with the cumulative share."""
     model = _model(spark, location)
     recruiters = _dims(model).recruiter
     return measures.workload_pareto(marts.recruiter_capacity(model, recruiters), recruiters, as_of) \
@@ -405,11 +472,13 @@ def workload_pareto(spark: SparkSession, location: str, as_of: _dt.date | str =
 
 
 def capacity_latest_top(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty-five heaviest recruiter loads in the latest month."""
     model = _model(spark, location)
     return measures.capacity_latest_top(marts.recruiter_capacity(model, _dims(model).recruiter))
 
 
 def backlog_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Month-end backlog of the health, risk and capacity marts compared."""
     model = _model(spark, location)
     d = _dims(model)
     return measures.backlog_reconciliation(
@@ -421,6 +490,7 @@ def backlog_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 
 def executive_snapshot(spark: SparkSession, location: str,
                        as_of: _dt.date | str = AS_OF) -> DataFrame:
+    """Headline figures for one reporting month."""
     model = _model(spark, location)
     return measures.executive_snapshot(
         marts.enterprise_health(model), measures.median_time_to_fill(model),
@@ -428,6 +498,7 @@ def executive_snapshot(spark: SparkSession, location: str,
 
 
 def run_full_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """Profile, build and publish every dimension and mart; report rows written."""
     return rf.run_full_refresh(TableStore(spark), _model(spark, location))
 
 
