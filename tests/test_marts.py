@@ -314,3 +314,23 @@ def test_explicit_reporting_period_keeps_earlier_backlog(spark):
     rec = dims.dim_recruiter(m, region)
     cap = by_month(marts.recruiter_capacity(m, rec, period), "open_reqs_month_end")
     assert cap == health
+
+
+def test_unknown_collision_and_undated_spend_break_the_spend_grain(spark, store_root):
+    from staffmart.operators.quality import grain_violations
+    board = [(d("2024-01-10"), "S1", None, 1, 1, 1, 1, Decimal("10.00")),
+             (d("2024-01-12"), "S1", "UNKNOWN", 1, 1, 1, 1, Decimal("20.00")),
+             (None, "S2", "C2", 1, 1, 1, 1, Decimal("5.00")),
+             (d("2024-02-01"), "S3", "C3", 1, 1, 1, 1, Decimal("7.00"))]
+    spend = marts.spend_effectiveness(model(spark, fact_job_board_daily=board))
+    keys = ("month_start_date", "source_id", "campaign_id")
+    bad = {(r.month_start_date, r.source_id, r.campaign_id): (r.row_count, r.is_duplicate, r.has_null_key)
+           for r in grain_violations(spend, keys, ("month_start_date",)).collect()}
+    assert bad == {(d("2024-01-01"), "S1", "UNKNOWN"): (2, True, False),
+                   (None, "S2", "C2"): (1, False, True)}
+    store = TableStore(spark, store_root)
+    clean = spend.where("source_id = 'S3'")
+    publish(store, {"fact_spend_effectiveness": clean})
+    with pytest.raises(GrainViolation, match="fact_spend_effectiveness"):
+        publish(store, {"fact_spend_effectiveness": spend})
+    assert [r.source_id for r in store.read_current("fact_spend_effectiveness").collect()] == ["S3"]
