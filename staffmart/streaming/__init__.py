@@ -2,6 +2,7 @@
 
 from staffmart.streaming.monthly import (
     StreamPaths,
+    compact,
     current_state,
     duplicate_events_stream,
     read_stream,
@@ -11,6 +12,7 @@ from staffmart.streaming.monthly import (
 
 __all__ = [
     "StreamPaths",
+    "compact",
     "current_state",
     "duplicate_events_stream",
     "read_stream",

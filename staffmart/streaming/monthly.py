@@ -14,6 +14,11 @@ replayed after a failure emits the same rows under the same batch id, and
 checkpoint resumes with the stored state, so late rows (no watermark: every
 month stays open) are added to their own month and nothing is counted twice.
 
+The update log is partitioned by batch id.  ``compact`` writes the current
+state as a snapshot tagged with the newest batch id; reads then take that
+snapshot plus only the later batches, so read cost stays bounded as the log
+grows, and still nothing is deleted.
+
 State size: the SLA and spend roll-ups keep one state row per month and key,
 which grows with the calendar, not with the data.  Duplicate detection keeps
 one state row per distinct event content; on a cluster run it with the
@@ -43,6 +48,7 @@ class StreamPaths:
 
     checkpoint: str
     updates: str
+    snapshots: str
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, source: str, root: str | None = None):
@@ -50,7 +56,8 @@ class StreamPaths:
         same input always resumes the same checkpoint."""
         digest = hashlib.sha1(source.encode()).hexdigest()[:16]
         base = f"{(root or store_root(spark)).rstrip('/')}/streams/{job}/{digest}"
-        return cls(checkpoint=f"{base}/_checkpoint", updates=f"{base}/updates")
+        return cls(checkpoint=f"{base}/_checkpoint", updates=f"{base}/updates",
+                   snapshots=f"{base}/snapshots")
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
@@ -75,7 +82,7 @@ def read_stream(spark: SparkSession, path: str, table: str,
 def _append_updates(updates_path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(updates_path)
+            .write.mode("append").partitionBy("batch_id").parquet(updates_path)
     return sink
 
 
@@ -95,18 +102,60 @@ def run_update_stream(aggregated: DataFrame, paths: StreamPaths, name: str,
     query.awaitTermination()
 
 
-def current_state(spark: SparkSession, updates_path: str, keys: Sequence[str],
-                  values: Sequence[str], schema: str) -> DataFrame:
-    """Newest row per group from an update log (empty with ``schema`` when none)."""
+def _read(spark: SparkSession, path: str | None) -> DataFrame | None:
+    if path is None:
+        return None
     try:
-        log = spark.read.parquet(updates_path)
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def current_state(spark: SparkSession, updates_path: str, keys: Sequence[str],
+                  values: Sequence[str], schema: str,
+                  snapshots_path: str | None = None) -> DataFrame:
+    """Newest row per group (empty with ``schema`` when there is none).
+
+    Reads the newest snapshot, if any, plus only the update batches written
+    after it; the log is partitioned by batch id, so older batches are pruned
+    rather than scanned.
+    """
+    log = _read(spark, updates_path)
+    snapshots = _read(spark, snapshots_path)
+    if snapshots is not None:
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        snap = (snapshots.where(F.col("upto") == upto)
+                .select(*keys, *values, F.col("upto").cast("bigint").alias("batch_id")))
+        if log is not None:
+            log = (log.where(F.col("batch_id") > upto)
+                   .select(*keys, *values, F.col("batch_id").cast("bigint"))
+                   .unionByName(snap))
+        else:
+            log = snap
+    if log is None:
         return spark.createDataFrame([], schema)
     newest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact(spark: SparkSession, paths: StreamPaths, keys: Sequence[str],
+            values: Sequence[str], schema: str) -> None:
+    """Write the current state as a snapshot tagged with the newest batch id.
+
+    Nothing is deleted: later reads start from the newest snapshot and prune
+    every batch it already covers.  Writing the same snapshot twice is
+    harmless, as both copies hold identical rows.
+    """
+    log = _read(spark, paths.updates)
+    if log is None:
+        return
+    upto = log.agg(F.max("batch_id")).first()[0]
+    state = current_state(spark, paths.updates, keys, values, schema, paths.snapshots)
+    (state.withColumn("upto", F.lit(upto).cast("bigint"))
+     .write.mode("append").partitionBy("upto").parquet(paths.snapshots))
+
+
 def sla_compliance_stream(spark: SparkSession, events_path: str,
                           paths: StreamPaths) -> DataFrame:
     """Monthly SLA compliance maintained as stage events arrive."""
@@ -121,7 +170,7 @@ def sla_compliance_stream(spark: SparkSession, events_path: str,
     state = current_state(spark, paths.updates, ["month_start_date"],
                           ["sla_events_in_month", "sla_met_in_month"],
                           "month_start_date date, sla_events_in_month bigint, "
-                          "sla_met_in_month bigint")
+                          "sla_met_in_month bigint", paths.snapshots)
     return state.withColumn("sla_compliance_rate",
                             exact_ratio("sla_met_in_month", "sla_events_in_month", 4))
 
@@ -146,7 +195,7 @@ def spend_monthly_stream(spark: SparkSession, daily_path: str, paths: StreamPath
                          "month_start_date date, source_id string, campaign_id string, "
                          "total_impressions bigint, total_clicks bigint, "
                          "total_apply_starts bigint, total_applications bigint, "
-                         "total_spend_usd decimal(18,2)")
+                         "total_spend_usd decimal(18,2)", paths.snapshots)
 
 
 def duplicate_events_stream(spark: SparkSession, events_path: str,
@@ -160,4 +209,4 @@ def duplicate_events_stream(spark: SparkSession, events_path: str,
     return current_state(spark, paths.updates, list(STAGE_EVENT_CONTENT), ["dup_count"],
                          "application_id string, event_ts timestamp_ntz, from_stage string, "
                          "to_stage string, event_type string, actor_type string, "
-                         "recruiter_id string, dup_count bigint")
+                         "recruiter_id string, dup_count bigint", paths.snapshots)

@@ -76,3 +76,28 @@ def test_spend_stream_equals_batch_totals(spark):
     def norm(df):
         return sorted((tuple(r) for r in df.collect()), key=str)
     assert norm(got) == norm(want)
+
+
+def test_compaction_keeps_results_and_prunes_old_batches(spark):
+    from staffmart.streaming import compact
+    landing = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    paths = StreamPaths.for_job(spark, "sla-compact", landing, root=root)
+    first = [event(1, dt.datetime(2024, 1, 5)), event(2, dt.datetime(2024, 2, 5), met=False)]
+    late = [event(3, dt.datetime(2024, 1, 20)), event(4, dt.datetime(2024, 3, 6))]
+    keys, values = ["month_start_date"], ["sla_events_in_month", "sla_met_in_month"]
+    schema = "month_start_date date, sla_events_in_month bigint, sla_met_in_month bigint"
+    land(spark, landing, "batch1", first, "fact_stage_event")
+    sla_compliance_stream(spark, f"{landing}/*", paths)
+    compact(spark, paths, keys, values, schema)
+    land(spark, landing, "batch2", late, "fact_stage_event")
+    resumed = sla_compliance_stream(spark, f"{landing}/*", paths)
+    compact(spark, paths, keys, values, schema)
+    again = sla_compliance_stream(spark, f"{landing}/*", paths)
+    batch = marts.sla_compliance_monthly(model(spark, fact_stage_event=first + late))
+
+    def rows(df):
+        return sorted(df.collect(), key=lambda r: r.month_start_date)
+    assert rows(resumed) == rows(batch) == rows(again)
+    snapshots = spark.read.parquet(paths.snapshots)
+    assert sorted({r.upto for r in snapshots.select("upto").collect()}) == [0, 1]
