@@ -505,8 +505,12 @@ def run_full_refresh(spark: SparkSession, location: str) -> DataFrame:
 # --- streaming ------------------------------------------------------------------------------------
 
 def _stream_input(location: str, table: str) -> str:
-    """The table's files inside the source folder, in the stream reader's notation."""
-    return f"{location.rstrip('/')}::{table}.parquet"
+    """The table inside the source folder, be it one file or a folder of part files.
+
+    The first letter is a pattern, so that the stream looks for the table anew
+    in every batch instead of taking its path for a folder.
+    """
+    return f"{location.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
 
 
 def streaming_sla_compliance(spark: SparkSession, location: str) -> DataFrame:

@@ -55,16 +55,33 @@ REFRESH_ORDER = ("dim_specialty", "dim_region", "dim_recruiter_conformed",
 
 
 class GrainViolation(RuntimeError):
-    """A table's grain is not unique (or a key part is NULL); nothing was written."""
+    """Grains are not unique (or a key part is NULL); none of the tables was written.
 
+    ``violations`` has, for each failing table, a DataFrame of all its violating
+    keys; the message names every table with their number and some examples.
+    """
 
-def check_grain(name: str, df: DataFrame, grain: Grain | None = None, sample: int = 20) -> None:
-    """Raise ``GrainViolation`` naming the table and up to ``sample`` bad keys."""
-    grain = grain or GRAINS[name]
-    bad = grain_violations(df, grain.keys, grain.not_null).limit(sample).collect()
-    if bad:
-        keys = "; ".join(str(tuple(r[k] for k in grain.keys)) for r in bad)
-        raise GrainViolation(f"{name}: grain {grain.keys} violated by {keys}")
+    def __init__(self, message: str, violations: Mapping[str, DataFrame]) -> None:
+        super().__init__(message)
+        self.violations = dict(violations)
+
+
+def check_grains(tables: Mapping[str, DataFrame], grains: Mapping[str, Grain] | None = None,
+                 examples: int = 5, parallel_jobs: int = 8) -> None:
+    """Check every table that has a grain, then raise one ``GrainViolation`` for all that fail."""
+    grains = grains or GRAINS
+    bad = {name: grain_violations(df, grains[name].keys, grains[name].not_null)
+           for name, df in tables.items() if name in grains}
+    counts = dict(zip(bad, _in_parallel(lambda df: df.count(), bad.values(), parallel_jobs),
+                      strict=True))
+    failing = {name: df for name, df in bad.items() if counts[name]}
+    if failing:
+        parts = []
+        for name, df in failing.items():
+            keys = grains[name].keys
+            some = "; ".join(str(tuple(r[k] for k in keys)) for r in df.take(examples))
+            parts.append(f"{name}: grain {keys} violated by {counts[name]} keys, such as {some}")
+        raise GrainViolation("\n".join(parts), failing)
 
 
 def _in_parallel(fn, items, workers: int):
@@ -93,8 +110,7 @@ def publish(store: TableStore, tables: Mapping[str, DataFrame],
     grains = dict(GRAINS, **(grains or {}))
     cached = [df.persist() for df in tables.values()]
     try:
-        _in_parallel(lambda item: check_grain(item[0], item[1], grains[item[0]]),
-                     [(n, df) for n, df in tables.items() if n in grains], parallel_jobs)
+        check_grains(tables, grains, parallel_jobs=parallel_jobs)
 
         def write(item) -> Written:
             name, df = item
@@ -186,39 +202,42 @@ def validation_reports(model: Mapping[str, DataFrame], d: Dimensions,
 
 
 def build_and_publish(store: TableStore, model: Mapping[str, DataFrame],
-                      tables: Mapping[str, DataFrame], d: Dimensions | None = None,
-                      profile: bool = False) -> tuple[dict[str, DataFrame], list[Written]]:
+                      tables: Mapping[str, DataFrame], d: Dimensions | None = None
+                      ) -> tuple[dict[str, DataFrame], list[Written]]:
     """Publish ``tables`` with their validation reports; return the committed
     versions read back from storage (without the load stamp) and the commit."""
     reports: dict[str, DataFrame] = {}
     if d is not None:
         reports.update(validation_reports(model, d, tables))
-    if not profile:
-        written = publish(store, tables, reports)
-    else:
-        from staffmart.plans.profile_pass import ProfilePass
-        with ProfilePass(model) as run:
-            results = run.results()
-            reports["profile_sources"] = run.summary(results)
-            reports.update({f"profile_{k}": v for k, v in results.items()})
-            written = publish(store, tables, reports)
+    written = publish(store, tables, reports)
     by_name = {w.table_name: w for w in written}
     frames = {name: store.spark.read.parquet(by_name[name].path).drop("created_ts")
               for name in tables}
     return frames, written
 
 
+def publish_profile(store: TableStore, model: Mapping[str, DataFrame]) -> list[Written]:
+    """Profile the sources and commit the result sets as a run of their own."""
+    from staffmart.plans.profile_pass import ProfilePass
+    with ProfilePass(model) as run:
+        results = run.results()
+        return publish(store, {}, {"profile_sources": run.summary(results),
+                                   **{f"profile_{k}": v for k, v in results.items()}})
+
+
 def run_full_refresh(store: TableStore, model: Mapping[str, DataFrame]) -> DataFrame:
     """Profile, build dimensions, build marts, check all grains, write, commit.
 
-    Profiling never blocks the build.  Any grain violation fails the run
-    before anything is written.  Returns one row per written table with its
+    The profile is committed first, whatever it finds, so that it can be read
+    when the build is refused.  Any grain violation fails the run before a
+    dimension or mart is written.  Returns one row per written table with its
     row count.
     """
+    publish_profile(store, model)
     d = build_dimensions(model).build_all()
     tables = {**d.as_tables(), **build_marts(model, d)}
     tables = {name: tables[name] for name in REFRESH_ORDER}
-    _, written = build_and_publish(store, model, tables, d, profile=True)
+    _, written = build_and_publish(store, model, tables, d)
     counts = {w.table_name: w.row_count for w in written}
     rows = [(name, counts[name]) for name in REFRESH_ORDER]
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint")

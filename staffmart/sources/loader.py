@@ -16,12 +16,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ByteType,
     DataType,
     DateType,
     DecimalType,
     IntegerType,
     LongType,
     StructType,
+    ShortType,
     TimestampNTZType,
 )
 
@@ -32,17 +34,21 @@ class SchemaMismatch(ValueError):
     """A source file lacks a declared column or holds an unreadable type."""
 
 
+#: From the narrowest to the widest; each can be read as any after it.
+_INTEGERS = (ByteType(), ShortType(), IntegerType(), LongType())
+
+
 def _readable_as(found: DataType, declared: DataType) -> bool:
     if found == declared:
         return True
-    if isinstance(declared, LongType) and isinstance(found, IntegerType):
-        return True
+    if found in _INTEGERS and declared in _INTEGERS:
+        return _INTEGERS.index(found) < _INTEGERS.index(declared)
     if isinstance(declared, TimestampNTZType) and isinstance(found, DateType):
         return True
     if isinstance(declared, DecimalType) and isinstance(found, DecimalType):
         return (declared.scale >= found.scale
                 and declared.precision - declared.scale >= found.precision - found.scale)
-    if isinstance(declared, DecimalType) and isinstance(found, IntegerType):
+    if isinstance(declared, DecimalType) and found in _INTEGERS[:3]:
         return declared.precision - declared.scale >= 10
     return False
 

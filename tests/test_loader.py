@@ -65,3 +65,15 @@ def test_widening_types_are_accepted(spark):
     assert str(board.collect()[0].spend_usd) == "90.00"
     with pytest.raises(SchemaMismatch, match="performance_rating_6mo is int"):
         model["fact_hire_hris"]
+
+
+def test_narrow_integers_are_read_as_declared(spark):
+    folder = tempfile.mkdtemp(prefix="run-ingest-", dir="/tmp")
+    def narrow(s):
+        df = s.createDataFrame([("R1", 7)], "recruiter_id string, capacity_target_open_reqs tinyint")
+        rest = [f for f in SCHEMAS["dim_recruiter"] if f.name not in df.columns]
+        return df.selectExpr("*", *(f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in rest))
+    write_tables(spark, folder, {"dim_recruiter": narrow})
+    rows = load_model(spark, folder)["dim_recruiter"]
+    assert rows.first()["capacity_target_open_reqs"] == 7
+    assert dict(rows.dtypes)["capacity_target_open_reqs"] == "int"

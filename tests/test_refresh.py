@@ -43,5 +43,10 @@ def test_refresh_with_a_bad_grain_replaces_nothing(spark, data_root, store_root)
     odd = load_model(spark, os.path.join(data_root, "odd"))
     with pytest.raises(rf.GrainViolation) as err:
         rf.run_full_refresh(store, odd)
-    assert "fact_" in str(err.value)
+    failing = err.value.violations
+    assert {"fact_spend_effectiveness", "fact_quality_stability"} <= set(failing)
+    for name, keys in failing.items():
+        assert f"{name}: grain {rf.GRAINS[name].keys} violated by {keys.count()} keys" in str(err.value)
+    profiles = [r for r in store.history().collect() if r.table_name == "profile_sources"]
+    assert len(profiles) == 2  # the refused refresh left its profile
     assert {name: store.current_path(name) for name in rf.REFRESH_ORDER} == before

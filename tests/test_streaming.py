@@ -4,6 +4,8 @@ result, late rows included (all rows made up for the test)."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -101,3 +103,22 @@ def test_compaction_keeps_results_and_prunes_old_batches(spark):
     assert rows(resumed) == rows(batch) == rows(again)
     snapshots = spark.read.parquet(paths.snapshots)
     assert sorted({r.upto for r in snapshots.select("upto").collect()}) == [0, 1]
+
+
+def test_streaming_jobs_read_a_file_and_a_folder_of_part_files(spark):
+    from staffmart.plans import jobs
+    rows = [event(i, dt.datetime(2024, 1 + i % 3, 5)) for i in range(9)]
+    daily = [(d(f"2024-0{1 + i % 3}-02"), "S", "C", 1, 1, 1, 1, Decimal("1.50")) for i in range(9)]
+    for parts in (1, 3):
+        folder = tempfile.mkdtemp(prefix="run-tables-", dir="/tmp")
+        for name, content in (("fact_stage_event", rows), ("fact_job_board_daily", daily)):
+            table = spark.createDataFrame(content, SCHEMAS[name]).repartition(parts)
+            table.write.parquet(f"{folder}/{name}.parquet" if parts > 1 else f"{folder}/_{name}")
+            if parts == 1:
+                part, = glob.glob(f"{folder}/_{name}/*.parquet")
+                shutil.copy(part, f"{folder}/{name}.parquet")
+        sla = jobs.streaming_sla_compliance(spark, folder).collect()
+        assert [r.sla_events_in_month for r in sla] == [3, 3, 3]
+        spend = jobs.streaming_spend_monthly(spark, folder).collect()
+        assert [r.total_spend_usd for r in spend] == [Decimal("4.50")] * 3
+        assert jobs.streaming_duplicate_stage_events(spark, folder).count() == 3
