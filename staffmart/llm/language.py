@@ -103,10 +103,19 @@ def fit(samples: dict[str, list[str]], size: int = 1 << 20, typical: float = 0.5
 
 
 def train(docs: DataFrame, usable: Column, per_language: int = 1000) -> LanguageModel:
-    """Fit a model on at most ``per_language`` texts of each language among the ``usable`` rows."""
-    rank = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-           .select("doc_id", "lang").withColumn("_rank", F.row_number().over(rank))
+    """Fit a model on at most ``per_language`` texts of each language among the ``usable`` rows.
+
+    The texts are those whose ids have the lowest hashes.  Only about twice as
+    many rows as wanted are ranked, however many a language has: the rest lie
+    above a bound that follows from the number of its texts.
+    """
+    known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    place = F.xxhash64("doc_id")
+    rank = Window.partitionBy("lang").orderBy(place, "doc_id")
+    ids = (known.select("doc_id", "lang").join(counts, "lang")
+           .where(place / F.lit(2.0 ** 64) + 0.5 <= F.lit(2.0 * per_language) / F.col("_n"))
+           .withColumn("_rank", F.row_number().over(rank))
            .where(F.col("_rank") <= per_language).select("doc_id", F.col("lang").alias("_lang")).distinct())
     rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").where(F.col("text").isNotNull()).collect()
     samples: dict[str, list[str]] = {}
