@@ -63,6 +63,15 @@ def date_coverage(tables: Mapping[str, DataFrame],
     return union_all(parts)
 
 
+def surplus_rows(df: DataFrame, *keys: Column) -> Column:
+    """Rows beyond the first of each distinct key, as a scalar subquery.
+
+    It reads and shuffles nothing but the keys.
+    """
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")).scalar()
+
+
 def primary_key_quality(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
     """NULL, blank and duplicate counts of each table's single-column key.
 
@@ -78,8 +87,8 @@ def primary_key_quality(tables: Mapping[str, DataFrame], keys: Mapping[str, str]
                 F.count(F.lit(1)).cast("bigint").alias("total_rows"),
                 count_where(k.isNull()).alias("null_pk"),
                 count_where(trimmed(k) == F.lit("")).alias("blank_pk"),
-                (F.count(k) - F.count_distinct(k)).cast("bigint").alias("duplicate_pk"),
-            ).select(F.lit(name).alias("table_name"), F.lit(key).alias("pk_column"), "*"))
+            ).select(F.lit(name).alias("table_name"), F.lit(key).alias("pk_column"), "*",
+                     surplus_rows(tables[name].where(k.isNotNull()), k).alias("duplicate_pk")))
     return union_all(parts).orderBy(
         F.col("duplicate_pk").desc(), F.col("null_pk").desc(), F.col("blank_pk").desc(),
         F.col("total_rows").desc(), F.col("table_name"))

@@ -18,9 +18,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staffmart.plans import dimensions as dims
-from staffmart.plans import marts, measures, profiling
+from staffmart.plans import funnel, marts, measures, outreach, profiling, trends
 from staffmart.plans import refresh as rf
 from staffmart.sources.loader import ingest_report, load_model
+from staffmart.sources.schema import SCHEMAS
 from staffmart.sources.store import TableStore
 
 AS_OF = measures.DEFAULT_AS_OF
@@ -322,10 +323,16 @@ def attributed_hires_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 
 def build_fact_spend_effectiveness(spark: SparkSession, location: str) -> DataFrame:
-    """Build, check and publish the monthly spend mart."""
+    """Build, check and publish the monthly spend mart.
+
+    Undated rows and rows with a repeated key are held back from the mart and
+    written to ``fact_spend_effectiveness_rejected``; both are returned.
+    """
     spend = marts.spend_effectiveness(_model(spark, location))
-    return _publish_one(spark, "fact_spend_effectiveness", spend, {
+    written = rf.publish(TableStore(spark), {"fact_spend_effectiveness": spend}, {
         "report_spend_spot_check": measures.spend_spot_check(spend)})
+    paths = [w.path for w in written if w.table_name.startswith("fact_")]
+    return spark.read.parquet(*paths).drop("created_ts")
 
 
 def spend_spot_check(spark: SparkSession, location: str) -> DataFrame:
@@ -560,3 +567,57 @@ def sla_compliance_by_recruiter(spark: SparkSession, location: str) -> DataFrame
 def offer_acceptance_speed_monthly(spark: SparkSession, location: str) -> DataFrame:
     """Days from offer to acceptance per offer month and application source."""
     return marts.offer_acceptance_speed_monthly(_model(spark, location))
+
+
+# --- trends and findings --------------------------------------------------------------------------
+
+def campaign_performance(spark: SparkSession, location: str) -> DataFrame:
+    """Spend, outcomes and unit costs of each campaign per month and to date."""
+    return trends.campaign_performance(_model(spark, location))
+
+
+def backlog_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Month-end backlog per region and specialty against the month and the year before."""
+    model = _model(spark, location)
+    return trends.backlog_trend(_risk(model, _dims(model)), marts.activity_bounds(model))
+
+
+def recruiter_workload_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Month-end workload of each recruiter against the month before."""
+    model = _model(spark, location)
+    return trends.recruiter_workload_trend(marts.recruiter_capacity(model, _dims(model).recruiter))
+
+
+def insights_summary(spark: SparkSession, location: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
+    """Key findings of one month with their values a year before."""
+    model = _model(spark, location)
+    return trends.insights_summary(
+        marts.enterprise_health(model), measures.median_time_to_fill(model), marts.spend_effectiveness(model),
+        marts.quality_stability(model), _risk(model, _dims(model)), as_of)
+
+
+def build_fact_application_funnel(spark: SparkSession, location: str) -> DataFrame:
+    """Build, check and publish the monthly funnel of applications by source and stage."""
+    return _publish_one(spark, "fact_application_funnel", funnel.application_funnel(_model(spark, location)), {})
+
+
+def stage_sequence_breaks(spark: SparkSession, location: str) -> DataFrame:
+    """Stage events recorded from a stage that their application was not in, per pair of stages."""
+    return funnel.stage_sequence_breaks(_model(spark, location))
+
+
+# --- outreach -------------------------------------------------------------------------------------
+
+def profile_outreach(spark: SparkSession, location: str) -> DataFrame:
+    """Volume, time range, key quality and dangling references of the outreach extract."""
+    return outreach.profile_outreach(load_model(spark, location, tables=SCHEMAS))
+
+
+def outreach_engagement_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Outreach events and distinct candidates per month, recruiter and campaign."""
+    return outreach.outreach_engagement_monthly(load_model(spark, location, tables=SCHEMAS))
+
+
+def outreach_conversion_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """People first contacted for a requisition in each month, and how many then applied."""
+    return outreach.outreach_conversion_monthly(load_model(spark, location, tables=SCHEMAS))

@@ -6,10 +6,9 @@ before it meets the calendar or another measure; no fact row is ever joined
 to a range of months.
 
 Attribution joins (offers and hires to their application's source and
-campaign) aggregate both sides by ``application_id`` first.  Each pair of
-matching rows still counts - repeated applications multiply outcomes - but
-the product is computed as ``outcome_rows * application_rows`` per key, so a
-hot or repeated id costs one row, not a fan-out.
+campaign) count outcomes per ``application_id`` and month first.  Each pair of
+matching rows still counts - repeated applications multiply outcomes - but an
+application row meets at most one row per month, whatever the outcome's number.
 """
 
 from __future__ import annotations
@@ -149,20 +148,15 @@ def enterprise_health(model: Mapping[str, DataFrame], period: Period | None = No
 
 # --- attribution ----------------------------------------------------------------------------
 
-def application_rows(model: Mapping[str, DataFrame]) -> DataFrame:
-    """``application_id, source_id, campaign_id, app_rows``: applications
-    collapsed per id and attribution (repeated rows keep their multiplicity)."""
-    return (model["fact_application"].where(F.col("application_id").isNotNull())
-            .groupBy("application_id", "source_id", "campaign_id")
-            .agg(F.count(F.lit(1)).alias("app_rows")))
+def attribute(model: Mapping[str, DataFrame], outcomes: DataFrame) -> DataFrame:
+    """Outcomes counted per application id, once for each application row of that id.
 
-
-def attribute(outcomes: DataFrame, apps: DataFrame, weight_cols: tuple[str, ...]) -> DataFrame:
-    """Join outcomes (already aggregated per application id) to application
-    rows, multiplying each weight by the matching application rows."""
-    joined = outcomes.join(apps, "application_id", "inner")
-    return joined.select(
-        "*", *[(F.col(c) * F.col("app_rows")).alias(f"_w_{c}") for c in weight_cols])
+    Repeated applications repeat the counts.  Applications are read and
+    shuffled once, as they are.
+    """
+    apps = (model["fact_application"].where(F.col("application_id").isNotNull())
+            .select("application_id", "source_id", "campaign_id"))
+    return outcomes.join(apps, "application_id")
 
 
 def spend_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
@@ -182,21 +176,39 @@ def applications_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("application_count"))
 
 
-def _attributed_monthly(model, table: str, date_col: str, name: str) -> DataFrame:
-    outcomes = (model[table].where(F.col(date_col).isNotNull())
-                .groupBy("application_id", month_start(date_col).alias("month_start_date"))
-                .agg(F.count(F.lit(1)).alias("n")))
-    pairs = attribute(outcomes, application_rows(model), ("n",))
-    return pairs.groupBy("month_start_date", "source_id", "campaign_id").agg(
-        F.sum("_w_n").cast("bigint").alias(name))
+def _counted_outcomes(model: Mapping[str, DataFrame], table: str, date_col: str,
+                      name: str) -> DataFrame:
+    return (model[table].where(F.col(date_col).isNotNull())
+            .groupBy("application_id", month_start(date_col).alias("month_start_date"))
+            .agg(F.count(F.lit(1)).alias(name)))
+
+
+def _attributed_monthly(model: Mapping[str, DataFrame], outcomes: DataFrame,
+                        *names: str) -> DataFrame:
+    return attribute(model, outcomes).groupBy("month_start_date", "source_id", "campaign_id").agg(
+        *[F.sum(name).cast("bigint").alias(name) for name in names])
+
+
+def _offer_counts(model: Mapping[str, DataFrame]) -> DataFrame:
+    return _counted_outcomes(model, "fact_offer", "offer_date", "total_offers")
+
+
+def _hire_counts(model: Mapping[str, DataFrame]) -> DataFrame:
+    return _counted_outcomes(model, "fact_hire_hris", "start_date", "total_hires")
 
 
 def attributed_offers_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
-    return _attributed_monthly(model, "fact_offer", "offer_date", "total_offers")
+    return _attributed_monthly(model, _offer_counts(model), "total_offers")
 
 
 def attributed_hires_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
-    return _attributed_monthly(model, "fact_hire_hris", "start_date", "total_hires")
+    return _attributed_monthly(model, _hire_counts(model), "total_hires")
+
+
+def attributed_outcomes_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
+    """Offers and hires together, so that both meet the applications in one join."""
+    both = _offer_counts(model).unionByName(_hire_counts(model), allowMissingColumns=True)
+    return _attributed_monthly(model, both, "total_offers", "total_hires")
 
 
 SPEND_COLUMNS = ("month_start_date", "source_id", "campaign_id", "total_impressions",
@@ -236,22 +248,18 @@ def spend_effectiveness(model: Mapping[str, DataFrame], keep_unfunded: bool = Fa
     keys = ["month_start_date", "source_id", "campaign_id"]
     zero = F.lit(0).cast("bigint")
     spend = spend_monthly(model)
-    offers = attributed_offers_monthly(model)
-    hires = attributed_hires_monthly(model)
+    outcomes = attributed_outcomes_monthly(model)
     if keep_unfunded:
         measures = [c for c in spend.columns if c not in keys]
-        joined = (spend.unionByName(offers, allowMissingColumns=True)
-                  .unionByName(hires, allowMissingColumns=True)
+        joined = (spend.unionByName(outcomes, allowMissingColumns=True)
                   .groupBy(*keys)
                   .agg(*[F.sum(c).cast(spend.schema[c].dataType).alias(c) for c in measures],
                        F.sum("total_offers").alias("total_offers"),
                        F.sum("total_hires").alias("total_hires")))
         base = {k: F.col(k) for k in keys}
     else:
-        def cond(other: str) -> list:
-            return [F.col(f"s.{k}") == F.col(f"{other}.{k}") for k in keys]
-        joined = (spend.alias("s").join(offers.alias("o"), cond("o"), "left")
-                  .join(hires.alias("h"), cond("h"), "left"))
+        joined = spend.alias("s").join(outcomes.alias("o"),
+                                       [F.col(f"s.{k}") == F.col(f"o.{k}") for k in keys], "left")
         base = {k: F.col(f"s.{k}") for k in keys}
     return joined.select(
         base["month_start_date"].alias("month_start_date"),
@@ -273,42 +281,39 @@ def _source_or_unknown():
     return F.coalesce(F.col("source_id"), F.lit(UNKNOWN)).alias("source_id")
 
 
-def early_attrition_parts(model: Mapping[str, DataFrame]) -> DataFrame:
-    hires = (model["fact_hire_hris"].where(F.col("start_date").isNotNull())
-             .groupBy("application_id", month_start("start_date").alias("month_start_date"))
-             .agg(F.count(F.lit(1)).alias("n"),
-                  count_where(F.col("early_attrition_90d_flag")).alias("early"),
-                  F.sum(F.col("performance_rating_6mo")).alias("rating_sum"),
-                  F.count("performance_rating_6mo").alias("rating_n")))
-    pairs = attribute(hires, application_rows(model), ("n", "early", "rating_sum", "rating_n"))
-    return pairs.groupBy("month_start_date", _source_or_unknown()).agg(
-        F.sum("_w_n").cast("bigint").alias("hires"),
-        F.sum("_w_early").cast("bigint").alias("early_attrition_hires_90d"),
-        F.sum("_w_rating_sum").alias("rating_sum"),
-        F.sum("_w_rating_n").cast("bigint").alias("rating_n"))
+def _by_source(model: Mapping[str, DataFrame], outcomes: DataFrame) -> DataFrame:
+    """Sums of all counts in ``outcomes`` per month and source of their applications."""
+    counts = [c for c in outcomes.columns if c not in ("application_id", "month_start_date")]
+    return attribute(model, outcomes).groupBy("month_start_date", _source_or_unknown()).agg(
+        *[F.sum(c).alias(c) for c in counts])
+
+
+def _hire_outcomes(model: Mapping[str, DataFrame]) -> DataFrame:
+    return (model["fact_hire_hris"].where(F.col("start_date").isNotNull())
+            .groupBy("application_id", month_start("start_date").alias("month_start_date"))
+            .agg(F.count(F.lit(1)).alias("hires"),
+                 count_where(F.col("early_attrition_90d_flag")).alias("early_attrition_hires_90d"),
+                 F.sum("performance_rating_6mo").alias("rating_sum"),
+                 F.count("performance_rating_6mo").alias("rating_n")))
+
+
+def _offer_outcomes(model: Mapping[str, DataFrame]) -> DataFrame:
+    return (model["fact_offer"].where(F.col("offer_date").isNotNull())
+            .groupBy("application_id", month_start("offer_date").alias("month_start_date"))
+            .agg(F.count(F.lit(1)).alias("offers"),
+                 count_where(F.col("offer_status") == "Declined").alias("declined_offers")))
 
 
 def early_attrition_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
-    return early_attrition_parts(model).select(
+    return _by_source(model, _hire_outcomes(model)).select(
         "month_start_date", "source_id", "hires", "early_attrition_hires_90d",
         exact_ratio("early_attrition_hires_90d", "hires", 4).alias("early_attrition_rate_90d"),
         mean_of("rating_sum", "rating_n", 4, total_scale=4, precision=9)
         .alias("avg_performance_rating_6mo"))
 
 
-def offer_decline_parts(model: Mapping[str, DataFrame]) -> DataFrame:
-    offers = (model["fact_offer"].where(F.col("offer_date").isNotNull())
-              .groupBy("application_id", month_start("offer_date").alias("month_start_date"))
-              .agg(F.count(F.lit(1)).alias("n"),
-                   count_where(F.col("offer_status") == "Declined").alias("declined")))
-    pairs = attribute(offers, application_rows(model), ("n", "declined"))
-    return pairs.groupBy("month_start_date", _source_or_unknown()).agg(
-        F.sum("_w_n").cast("bigint").alias("offers"),
-        F.sum("_w_declined").cast("bigint").alias("declined_offers"))
-
-
 def offer_declines_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
-    return offer_decline_parts(model).select(
+    return _by_source(model, _offer_outcomes(model)).select(
         "month_start_date", "source_id", "offers", "declined_offers",
         exact_ratio("declined_offers", "offers", 4).alias("offer_decline_rate"))
 
@@ -329,11 +334,10 @@ def offer_acceptance_speed_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
                 .groupBy("application_id", month_start("offer_date").alias("month_start_date"),
                          days.alias("days"))
                 .agg(F.count(F.lit(1)).alias("n")))
-    pairs = attribute(accepted, application_rows(model), ("n",))
-    return pairs.groupBy("month_start_date", _source_or_unknown()).agg(
-        F.sum("_w_n").cast("bigint").alias("accepted_offers"),
-        F.sum(F.col("_w_n") * F.col("days")).alias("_days"),
-        F.percentile(F.col("days"), F.lit(0.5), F.col("_w_n")).alias("_median"),
+    return attribute(model, accepted).groupBy("month_start_date", _source_or_unknown()).agg(
+        F.sum("n").cast("bigint").alias("accepted_offers"),
+        F.sum(F.col("n") * F.col("days")).alias("_days"),
+        F.percentile(F.col("days"), F.lit(0.5), F.col("n")).alias("_median"),
         F.max("days").cast("int").alias("max_days_to_accept")) \
         .select("month_start_date", "source_id", "accepted_offers",
                 mean_of("_days", "accepted_offers", 2).alias("avg_days_to_accept"),
@@ -351,8 +355,8 @@ def quality_stability(model: Mapping[str, DataFrame]) -> DataFrame:
     source, on every (month, source) found on either side, with the source's
     attributes (a repeated source id in ``dim_source`` repeats the row)."""
     zero = F.lit(0).cast("bigint")
-    keys = ["month_start_date", "source_id"]
-    both = early_attrition_parts(model).join(offer_decline_parts(model), keys, "full")
+    both = _by_source(model, _hire_outcomes(model).unionByName(_offer_outcomes(model),
+                                                               allowMissingColumns=True))
     sources = model["dim_source"].select("source_id", "source_type", "channel", "is_paid")
     return both.join(sources, "source_id", "left").select(
         "month_start_date", "source_id", "source_type", "channel", "is_paid",
@@ -378,9 +382,8 @@ def offer_decline_reasons(model: Mapping[str, DataFrame]) -> DataFrame:
                 .groupBy("application_id", month_start("offer_date").alias("month_start_date"),
                          reason.alias("decline_reason"))
                 .agg(F.count(F.lit(1)).alias("n")))
-    pairs = attribute(declined, application_rows(model), ("n",))
-    return pairs.groupBy("month_start_date", _source_or_unknown(), "decline_reason").agg(
-        F.sum("_w_n").cast("bigint").alias("declined_offers"))
+    return attribute(model, declined).groupBy("month_start_date", _source_or_unknown(), "decline_reason").agg(
+        F.sum("n").cast("bigint").alias("declined_offers"))
 
 
 # --- staffing risk ----------------------------------------------------------------------------

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.functions import clean, count_where, pct, trimmed
-from staffmart.operators.quality import union_all
+from staffmart.operators.quality import surplus_rows, union_all
 from staffmart.plans import profiling
 from staffmart.sources.schema import (
     COMPOSITE_KEYS,
@@ -52,15 +52,12 @@ def _stat_columns() -> dict[str, list[Column]]:
     for t, key in PRIMARY_KEYS.items():
         k = F.col(key)
         cols[t] += [count_where(k.isNull()).alias("pk_null"),
-                    count_where(trimmed(k) == F.lit("")).alias("pk_blank"),
-                    (F.count(k) - F.count_distinct(k)).cast("bigint").alias("pk_dup")]
+                    count_where(trimmed(k) == F.lit("")).alias("pk_blank")]
     for t, keys in COMPOSITE_KEYS.items():
         any_null = F.lit(False)
         for k in keys:
             any_null = any_null | F.col(k).isNull()
-        key = F.struct(*[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(k) for k in keys])
-        cols[t] += [count_where(any_null).alias("ck_null"),
-                    (F.count(F.lit(1)) - F.count_distinct(key)).cast("bigint").alias("ck_dup")]
+        cols[t].append(count_where(any_null).alias("ck_null"))
     for i, rule in enumerate(LIFECYCLE_RULES):
         cols[rule.table].append(count_where(F.expr(rule.predicate)).alias(f"rule_{i}"))
     actual, target, flag = (F.col(c) for c in profiling.SLA)
@@ -84,9 +81,20 @@ def _stat_columns() -> dict[str, list[Column]]:
 
 
 def table_stats(model: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """One aggregation per table holding every single-table check (one row each)."""
+    """Every single-table check of each table in one row.
+
+    Repeated keys are counted apart from the other checks, so the shuffle by
+    key carries nothing but keys.
+    """
     profiling._open(model)
-    return {t: model[t].agg(*cols) for t, cols in _stat_columns().items()}
+    stats = {t: model[t].agg(*cols) for t, cols in _stat_columns().items()}
+    for t, key in PRIMARY_KEYS.items():
+        present = model[t].where(F.col(key).isNotNull())
+        stats[t] = stats[t].withColumn("pk_dup", surplus_rows(present, F.col(key)))
+    for t, keys in COMPOSITE_KEYS.items():
+        parts = [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(k) for k in keys]
+        stats[t] = stats[t].withColumn("ck_dup", surplus_rows(model[t], *parts))
+    return stats
 
 
 def _shape(stats: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

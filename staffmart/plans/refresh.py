@@ -16,7 +16,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from staffmart.operators.quality import grain_violations
 from staffmart.plans import dimensions as dims
@@ -28,8 +29,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Grain:
+    """Unique keys of a table.  With ``hold_back``, rows that break them go to
+    ``<table>_rejected`` instead of stopping the build."""
+
     keys: tuple[str, ...]
     not_null: tuple[str, ...] = ()
+    hold_back: bool = False
 
 
 GRAINS: dict[str, Grain] = {
@@ -38,7 +43,8 @@ GRAINS: dict[str, Grain] = {
     "dim_recruiter_conformed": Grain(("recruiter_key",), ("recruiter_key",)),
     "fact_enterprise_health": Grain(("month_start_date",), ("month_start_date",)),
     "fact_spend_effectiveness": Grain(("month_start_date", "source_id", "campaign_id"),
-                                      ("month_start_date", "source_id", "campaign_id")),
+                                      ("month_start_date", "source_id", "campaign_id"),
+                                      hold_back=True),
     "fact_quality_stability": Grain(("month_start_date", "source_id"),
                                     ("month_start_date", "source_id")),
     "fact_offer_decline_reasons": Grain(("month_start_date", "source_id", "decline_reason"),
@@ -47,6 +53,8 @@ GRAINS: dict[str, Grain] = {
                                 ("month_start_date", "region_key", "specialty_key")),
     "fact_recruiter_capacity": Grain(("month_start_date", "recruiter_key"),
                                      ("month_start_date", "recruiter_key")),
+    "fact_application_funnel": Grain(("month_start_date", "source_id", "stage"),
+                                     ("month_start_date", "source_id", "stage")),
 }
 
 REFRESH_ORDER = ("dim_specialty", "dim_region", "dim_recruiter_conformed",
@@ -84,6 +92,26 @@ def check_grains(tables: Mapping[str, DataFrame], grains: Mapping[str, Grain] |
         raise GrainViolation("\n".join(parts), failing)
 
 
+def hold_back(df: DataFrame, grain: Grain) -> tuple[DataFrame, DataFrame]:
+    """The rows that keep the grain, and all rows whose key repeats or lacks a required part."""
+    held = F.count(F.lit(1)).over(Window.partitionBy(*grain.keys)) > 1
+    for key in grain.not_null:
+        held = held | F.col(key).isNull()
+    marked = df.withColumn("_held", held)
+    return marked.where(~F.col("_held")).drop("_held"), marked.where("_held").drop("_held")
+
+
+def _with_rejected(tables: Mapping[str, DataFrame],
+                   grains: Mapping[str, Grain]) -> dict[str, DataFrame]:
+    out = {}
+    for name, df in tables.items():
+        if name in grains and grains[name].hold_back:
+            out[name], out[f"{name}_rejected"] = hold_back(df, grains[name])
+        else:
+            out[name] = df
+    return out
+
+
 def _in_parallel(fn, items, workers: int):
     """Run ``fn`` over ``items`` as concurrent Spark jobs; results in input order."""
     items = list(items)
@@ -109,6 +137,7 @@ def publish(store: TableStore, tables: Mapping[str, DataFrame],
     run_id = run_id or new_run_id()
     grains = dict(GRAINS, **(grains or {}))
     cached = [df.persist() for df in tables.values()]
+    tables = _with_rejected(tables, grains)
     try:
         check_grains(tables, grains, parallel_jobs=parallel_jobs)
 

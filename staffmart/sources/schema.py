@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve raw recruiting tables and the facts about
+"""Declared schemas of the raw recruiting tables and the facts about
 them that the profiling pass checks: keys, relationships, lifecycle rules and
 date columns.
 
@@ -64,9 +64,13 @@ SCHEMAS: dict[str, StructType] = {
         ("activity_date", D), ("source_id", S), ("campaign_id", S), ("impressions", I),
         ("clicks", I), ("apply_starts", I), ("applications_completed", I),
         ("spend_usd", DecimalType(18, 2))),
+    "fact_outreach_event": _schema(
+        ("outreach_id", S), ("candidate_id", S), ("recruiter_id", S), ("req_id", S),
+        ("campaign_id", S), ("outreach_ts", TimestampNTZType())),
 }
 
-SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# Outreach is an extract of its own, which the profiling pass and the marts don't need.
+SOURCE_TABLES: tuple[str, ...] = tuple(t for t in SCHEMAS if t != "fact_outreach_event")
 
 # Single-column natural key of each table that has one (its first column).
 PRIMARY_KEYS: dict[str, str] = {

@@ -18,7 +18,7 @@ def d(text: str) -> dt.date:
 
 def model(spark, **tables):
     frames = {}
-    for name in SOURCE_TABLES:
+    for name in dict.fromkeys((*SOURCE_TABLES, *tables)):
         rows = tables.get(name, [])
         schema = SCHEMAS[name]
         full = []

@@ -14,7 +14,7 @@ import duckdb
 SQL_DIR = Path(__file__).resolve().parent.parent / "staffmart" / "plans" / "sql"
 TABLES = ("dim_source", "dim_role", "dim_facility", "dim_recruiter", "dim_campaign",
           "fact_candidate", "fact_requisition", "fact_application", "fact_offer",
-          "fact_hire_hris", "fact_stage_event", "fact_job_board_daily")
+          "fact_hire_hris", "fact_stage_event", "fact_job_board_daily", "fact_outreach_event")
 
 
 def data_dir(scale: str) -> str:

@@ -184,14 +184,13 @@ def test_competition_rank_and_pareto(spark):
 
 def test_publish_refuses_a_bad_grain_and_keeps_the_previous_version(spark, store_root):
     store = TableStore(spark, store_root)
-    good = spark.createDataFrame([(d("2024-01-01"), "S", "C")],
-                                 "month_start_date date, source_id string, campaign_id string")
-    publish(store, {"fact_spend_effectiveness": good})
+    good = spark.createDataFrame([(d("2024-01-01"), "S")], "month_start_date date, source_id string")
+    publish(store, {"fact_quality_stability": good})
     bad = good.unionByName(good)
-    with pytest.raises(GrainViolation):
-        publish(store, {"fact_spend_effectiveness": bad})
-    assert store.read_current("fact_spend_effectiveness").count() == 1
-    again = publish(store, {"fact_spend_effectiveness": good})
+    with pytest.raises(GrainViolation, match="fact_quality_stability"):
+        publish(store, {"fact_quality_stability": bad})
+    assert store.read_current("fact_quality_stability").count() == 1
+    again = publish(store, {"fact_quality_stability": good})
     assert again[0].row_count == 1 and store.history().count() == 2
 
 
@@ -316,7 +315,7 @@ def test_explicit_reporting_period_keeps_earlier_backlog(spark):
     assert cap == health
 
 
-def test_unknown_collision_and_undated_spend_break_the_spend_grain(spark, store_root):
+def test_undated_spend_and_colliding_ids_are_held_back_from_the_spend_mart(spark, store_root):
     from staffmart.operators.quality import grain_violations
     board = [(d("2024-01-10"), "S1", None, 1, 1, 1, 1, Decimal("10.00")),
              (d("2024-01-12"), "S1", "UNKNOWN", 1, 1, 1, 1, Decimal("20.00")),
@@ -329,8 +328,8 @@ def test_unknown_collision_and_undated_spend_break_the_spend_grain(spark, store_
     assert bad == {(d("2024-01-01"), "S1", "UNKNOWN"): (2, True, False),
                    (None, "S2", "C2"): (1, False, True)}
     store = TableStore(spark, store_root)
-    clean = spend.where("source_id = 'S3'")
-    publish(store, {"fact_spend_effectiveness": clean})
-    with pytest.raises(GrainViolation, match="fact_spend_effectiveness"):
-        publish(store, {"fact_spend_effectiveness": spend})
+    publish(store, {"fact_spend_effectiveness": spend})
     assert [r.source_id for r in store.read_current("fact_spend_effectiveness").collect()] == ["S3"]
+    rejected = store.read_current("fact_spend_effectiveness_rejected").collect()
+    assert sorted((r.source_id, r.total_spend_usd) for r in rejected) == [
+        ("S1", Decimal("10.00")), ("S1", Decimal("20.00")), ("S2", Decimal("5.00"))]

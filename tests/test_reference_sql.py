@@ -15,7 +15,7 @@ from tests import oracle
 NAMES = oracle.reference_names()
 
 # On the copies with repeated keys these builds must refuse to publish.
-REFUSED_ON_ODD = {"build_fact_spend_effectiveness", "build_fact_quality_stability", "run_full_refresh"}
+REFUSED_ON_ODD = {"build_fact_quality_stability", "run_full_refresh"}
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -44,7 +44,8 @@ def test_refresh_with_a_bad_grain_replaces_nothing(spark, data_root, store_root)
     with pytest.raises(rf.GrainViolation) as err:
         rf.run_full_refresh(store, odd)
     failing = err.value.violations
-    assert {"fact_spend_effectiveness", "fact_quality_stability"} <= set(failing)
+    assert "fact_quality_stability" in failing
+    assert "fact_spend_effectiveness" not in failing  # its undated rows are held back instead
     for name, keys in failing.items():
         assert f"{name}: grain {rf.GRAINS[name].keys} violated by {keys.count()} keys" in str(err.value)
     profiles = [r for r in store.history().collect() if r.table_name == "profile_sources"]
