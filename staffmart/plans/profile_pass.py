@@ -1,12 +1,12 @@
-"""The profiling pass with one scan per source table.
+"""The profiling pass with one wide scan per source table.
 
 Run one check at a time and the largest table is read once per check.  Here
 every single-table check - volume, date coverage, key quality, lifecycle
 rules, SLA flag checks and readiness - becomes an aggregate column of one
 aggregation per table.  The one-row results are persisted and materialised
 together, and every result set is shaped from them.  Only the checks that
-need another table or a grouping (orphans, duplicate groups) read the
-sources again.  The result sets equal those of the individual checks in
+need another table or a grouping (repeated keys, orphans, duplicate groups)
+read columns of the sources again.  The result sets equal those of the individual checks in
 ``staffmart.plans.profiling``.
 """
 
