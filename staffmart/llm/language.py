@@ -110,10 +110,10 @@ def train(docs: DataFrame, usable: Column, per_language: int = 1000) -> Language
     above a bound that follows from the number of its texts.
     """
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n")).limit(MAX_LANGUAGES + 1)  # fit refuses more
     place = F.xxhash64("doc_id")
     rank = Window.partitionBy("lang").orderBy(place, "doc_id")
-    ids = (known.select("doc_id", "lang").join(counts, "lang")
+    ids = (known.select("doc_id", "lang").join(F.broadcast(counts), "lang")
            .where(place / F.lit(2.0 ** 64) + 0.5 <= F.lit(2.0 * per_language) / F.col("_n"))
            .withColumn("_rank", F.row_number().over(rank))
            .where(F.col("_rank") <= per_language).select("doc_id", F.col("lang").alias("_lang")).distinct())
