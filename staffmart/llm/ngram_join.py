@@ -1,4 +1,4 @@
-"""Near copies of texts: all pairs whose word n-grams have a high Jaccard similarity.
+"""Near copies of texts: pairs whose word n-grams have a high Jaccard similarity.
 
 1. Texts with the same set of n-grams collapse to one.
 2. MinHash bands find texts that may be similar.  A band's texts are linked to
@@ -10,6 +10,9 @@
    falls below a tolerance.  The others are verified on their n-grams.
 4. The verified links give the final groups and the number of links.
 
+Of pairs at a similarity of exactly 0.8, about 3 in a million share no band and
+are missed, besides those that the tolerance of step 3 drops.
+
 Null texts and texts without words are similar to nothing, not even to each
 other.  A text with fewer words than an n-gram has one n-gram of all its words.
 Rows that repeat a document id count as copies.
@@ -29,8 +32,8 @@ from staffmart.llm.components import connected_components
 from staffmart.llm.textbytes import Texts, mix, shingles, slices
 from staffmart.operators.ranking import ensure_checkpoint_dir
 
-BANDS, ROWS = 32, 8
-STEP = 32
+BANDS, ROWS = 42, 6
+STEP = 36
 BLOCK_BYTES = 4_000_000
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
