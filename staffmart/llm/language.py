@@ -1,8 +1,8 @@
 """Language identification with bit-sliced Bloom filters.
 
 Every language has a Bloom filter of the n-grams that are typical of it.  The
-filters share their hash functions and are stored as slices: one integer for
-each position, with one bit for each language.  Combining the integers of an
+filters share their hash functions and are stored as slices: for each position,
+one bit for each language, in as many 64-bit integers as that takes.  Combining the integers of an
 n-gram's positions by AND gives all languages that contain it at once.  The
 number of n-grams found for each language, less the hits expected by chance
 from how full its filter is, decides.
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from staffmart.llm.textbytes import Texts, mix, slices
 
 GRAM = 4
-MAX_LANGUAGES = 64
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +43,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``slices[p]`` has bit ``i`` set if position ``p`` is set in the filter of ``languages[i]``."""
+    """Bit ``i % 64`` of ``slices[p, i // 64]`` is set if position ``p`` is set in the filter of ``languages[i]``."""
 
     languages: list[str]
     slices: np.ndarray
@@ -55,7 +54,7 @@ class LanguageModel:
         return [(grams >> np.uint64(24 * i)) % size for i in range(self.n_hashes)]
 
     def members(self, grams: np.ndarray) -> np.ndarray:
-        """Bitmask of the languages that contain each n-gram."""
+        """Bitmasks of the languages that contain each n-gram, one row for each."""
         found = None
         for p in self.positions(grams):
             found = self.slices[p] if found is None else found & self.slices[p]
@@ -70,9 +69,9 @@ class LanguageModel:
         total = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
         shares = np.zeros((len(self.languages), len(texts)))
         for i in range(len(self.languages)):
-            bit = (masks >> np.uint64(i)) & np.uint64(1)
+            bit = (masks[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)
             hits = np.bincount(owner, weights=bit, minlength=len(texts))
-            chance = float(np.mean((self.slices >> np.uint64(i)) & np.uint64(1))) ** self.n_hashes
+            chance = float(np.mean((self.slices[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1))) ** self.n_hashes
             shares[i] = np.clip((hits / total - chance) / max(1e-9, 1 - chance), 0, 1)
         best = shares.argmax(axis=0)
         score = shares.max(axis=0) / np.maximum(shares.sum(axis=0), 1e-9)
@@ -87,18 +86,17 @@ def fit(samples: dict[str, list[str]], size: int = 1 << 20, typical: float = 0.5
     often, relative to its text, as in the language where they are most common.
     """
     languages = sorted(samples)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"at most {MAX_LANGUAGES} languages fit one filter, not {len(languages)}")
-    model = LanguageModel(languages, np.zeros(size, dtype=np.uint64))
+    model = LanguageModel(languages, np.zeros((size, -(-len(languages) // 64)), dtype=np.uint64))
     counted = [np.unique(_grams(pa.array(samples[x], pa.large_string()))[0], return_counts=True) for x in languages]
     keys = np.unique(np.concatenate([k for k, _ in counted])) if counted else np.zeros(0, np.uint64)
-    rates = np.zeros((len(languages), len(keys)))
-    for i, (k, n) in enumerate(counted):
-        rates[i, np.searchsorted(keys, k)] = n * (n > 1) / max(1, n.sum())
-    top = rates.max(axis=0, initial=0.0)
-    for i in range(len(languages)):
-        for p in model.positions(keys[(rates[i] > 0) & (rates[i] >= typical * top)]):
-            model.slices[p] |= np.uint64(1 << i)
+    top = np.zeros(len(keys))
+    rates = [n * (n > 1) / max(1, n.sum()) for _, n in counted]
+    for (k, _), rate in zip(counted, rates, strict=True):
+        at = np.searchsorted(keys, k)
+        top[at] = np.maximum(top[at], rate)
+    for i, ((k, _), rate) in enumerate(zip(counted, rates, strict=True)):
+        for p in model.positions(k[(rate > 0) & (rate >= typical * top[np.searchsorted(keys, k)])]):
+            model.slices[p, i // 64] |= np.uint64(1 << i % 64)
     return model
 
 
@@ -110,7 +108,7 @@ def train(docs: DataFrame, usable: Column, per_language: int = 1000) -> Language
     above a bound that follows from the number of its texts.
     """
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n")).limit(MAX_LANGUAGES + 1)  # fit refuses more
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
     place = F.xxhash64("doc_id")
     rank = Window.partitionBy("lang").orderBy(place, "doc_id")
     ids = (known.select("doc_id", "lang").join(F.broadcast(counts), "lang")

@@ -89,3 +89,14 @@ def test_trusted_wording_scores_higher(spark, rng):
     means = {r["doc_id"]: r["log_ratio"] for r in importance.score(docs, ratio).collect()}
     assert min(means[i] for i in range(1, 80, 2)) > max(means[i] for i in range(0, 80, 2))
     assert means[99] == 0
+
+
+def test_more_than_64_languages_are_told_apart():
+    rng = random.Random(13)
+    samples = {}
+    for i in range(130):  # made-up languages with words of their own
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(30)]
+        samples[f"l{i:03}"] = [" ".join(rng.choices(words, k=60)) for _ in range(4)]
+    model = language.fit({name: texts[:3] for name, texts in samples.items()})
+    found, _ = model.predict(pa.array([texts[3] for texts in samples.values()]))
+    assert found == list(samples)
