@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.functions import clean, count_where, pct, trimmed
-from staffmart.sources.schema import ForeignKey, Rule
+from staffmart.sources.schema import Rule
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -129,16 +129,6 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame,
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_count"))
 
 
-def orphan_counts(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """``tablenames_and_foreign_key, orphan_count`` per relationship, zeros kept."""
-    parts = [
-        orphan_count(tables[fk.child], fk.column, tables[fk.parent], fk.parent_column)
-        .select(F.lit(fk.label).alias("tablenames_and_foreign_key"), "orphan_count")
-        for fk in foreign_keys
-    ]
-    return union_all(parts)
-
-
 def rule_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """``check_id, table_name, check_description, bad_row_count`` per rule.
 

@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staffmart.plans import dimensions as dims
-from staffmart.plans import funnel, marts, measures, outreach, profiling, trends
+from staffmart.plans import curation, funnel, marts, measures, outreach, profiling, trends
 from staffmart.plans import refresh as rf
 from staffmart.sources.loader import ingest_report, load_model
 from staffmart.sources.schema import SCHEMAS
@@ -141,6 +141,12 @@ def profile_sources(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path).drop("created_ts").orderBy("table_name")
 
 
+def curate_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Split every source table into clean and quarantined rows, written to the
+    store with the reasons; returns the number of each per table."""
+    return curation.curate_sources(TableStore(spark), load_model(spark, location, tables=SCHEMAS))
+
+
 # --- dimensions ---------------------------------------------------------------------------------
 
 def _publish_one(spark: SparkSession, name: str, table: DataFrame,

@@ -101,9 +101,9 @@ def offer_acceptance_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def sla_events(model: Mapping[str, DataFrame]) -> DataFrame:
-    """Stage events that carry all three SLA fields (the flag is trusted)."""
+    """Dated stage events that carry all three SLA fields (the flag is trusted)."""
     return model["fact_stage_event"].where(
-        F.col("sla_days_target").isNotNull() & F.col("days_in_previous_stage").isNotNull()
+        F.col("event_ts").isNotNull() & F.col("sla_days_target").isNotNull() & F.col("days_in_previous_stage").isNotNull()
         & F.col("sla_met_flag").isNotNull())
 
 

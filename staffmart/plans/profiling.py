@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staffmart.functions import count_where, pct
 from staffmart.operators import quality as q
+from staffmart.operators import references
 from staffmart.sources.loader import Model
 from staffmart.sources.schema import (
     COMPOSITE_KEYS,
@@ -56,7 +57,7 @@ def composite_key_quality(model: Mapping[str, DataFrame]) -> DataFrame:
 
 def orphan_counts(model: Mapping[str, DataFrame]) -> DataFrame:
     _open(model)
-    return q.orphan_counts(model, FOREIGN_KEYS)
+    return references.orphan_counts(model, FOREIGN_KEYS)
 
 
 def rule_violations(model: Mapping[str, DataFrame]) -> DataFrame:

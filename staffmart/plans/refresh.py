@@ -80,7 +80,7 @@ def check_grains(tables: Mapping[str, DataFrame], grains: Mapping[str, Grain] |
     grains = grains or GRAINS
     bad = {name: grain_violations(df, grains[name].keys, grains[name].not_null)
            for name, df in tables.items() if name in grains}
-    counts = dict(zip(bad, _in_parallel(lambda df: df.count(), bad.values(), parallel_jobs),
+    counts = dict(zip(bad, in_parallel(lambda df: df.count(), bad.values(), parallel_jobs),
                       strict=True))
     failing = {name: df for name, df in bad.items() if counts[name]}
     if failing:
@@ -112,7 +112,7 @@ def _with_rejected(tables: Mapping[str, DataFrame],
     return out
 
 
-def _in_parallel(fn, items, workers: int):
+def in_parallel(fn, items, workers: int):
     """Run ``fn`` over ``items`` as concurrent Spark jobs; results in input order."""
     items = list(items)
     if not items:
@@ -147,7 +147,7 @@ def publish(store: TableStore, tables: Mapping[str, DataFrame],
             count = df.count() if name in tables else store.spark.read.parquet(w.path).count()
             return Written(name, w.path, count)
 
-        written = _in_parallel(write, list(tables.items()) + list((reports or {}).items()),
+        written = in_parallel(write, list(tables.items()) + list((reports or {}).items()),
                                parallel_jobs)
         store.commit(run_id, written)
     finally:

@@ -21,7 +21,7 @@ offers AS (
   FROM fact_offer WHERE offer_date IS NOT NULL AND offer_status IN ('Accepted', 'Declined') GROUP BY 1),
 sla AS (
   SELECT CAST(date_trunc('month', event_ts) AS DATE) AS month_start_date, count(*) AS events, count(*) FILTER (WHERE sla_met_flag) AS met
-  FROM fact_stage_event WHERE sla_days_target IS NOT NULL AND days_in_previous_stage IS NOT NULL AND sla_met_flag IS NOT NULL GROUP BY 1),
+  FROM fact_stage_event WHERE event_ts IS NOT NULL AND sla_days_target IS NOT NULL AND days_in_previous_stage IS NOT NULL AND sla_met_flag IS NOT NULL GROUP BY 1),
 health AS (
   SELECT s.month_start_date, CAST(s.open_reqs_month_end AS BIGINT) AS open_reqs_month_end,
          CAST(coalesce(t.closed, 0) AS BIGINT) AS reqs_closed_in_month, CASE WHEN (t.closed) > 0 AND (t.total_days) IS NOT NULL THEN CAST(CAST(sign(CAST(t.total_days AS HUGEINT)) * ((2 * abs(CAST(t.total_days AS HUGEINT)) * 100 + (t.closed)) // (2 * (t.closed))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) END AS avg_time_to_fill_days,

@@ -121,6 +121,13 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("fact_job_board_daily", "campaign_id", "dim_campaign"),
 )
 
+OUTREACH_KEYS: tuple[ForeignKey, ...] = (
+    ForeignKey("fact_outreach_event", "candidate_id", "fact_candidate"),
+    ForeignKey("fact_outreach_event", "recruiter_id", "dim_recruiter"),
+    ForeignKey("fact_outreach_event", "req_id", "fact_requisition"),
+    ForeignKey("fact_outreach_event", "campaign_id", "dim_campaign"),
+)
+
 
 @dataclass(frozen=True)
 class Rule:

@@ -5,9 +5,10 @@ safe when the same plan reads the path.  The store therefore never rewrites or
 deletes anything:
 
 * every write goes to a fresh folder ``<root>/tables/<name>/run=<run_id>``;
-* a run becomes visible only when one row per table is appended to the commit
-  log ``<root>/_commits`` - a single small append made after all of the run's
-  tables were written;
+* a run becomes visible only when its commit, one row per table, is written to
+  a folder of its own in the log, ``<root>/_commits/run=<run_id>``, after all of
+  the run's tables were written.  Runs never share a folder, so any number of
+  them can commit at the same time;
 * the current version of a table is the one named by the newest commit.
 
 A run that fails or is stopped before its commit leaves only unreferenced
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -71,26 +72,30 @@ class TableStore:
     def version_path(self, name: str, run_id: str) -> str:
         return f"{self.root}/tables/{name}/run={run_id}"
 
+    @staticmethod
+    def stamped(df: DataFrame) -> DataFrame:
+        """The rows with their load time as ``created_ts``."""
+        return df.withColumn("created_ts", F.localtimestamp())
+
     def write_version(self, name: str, df: DataFrame, run_id: str,
-                      stamp: bool = True) -> Written:
+                      partition_by: Sequence[str] = ()) -> Written:
         """Write ``df`` (with a ``created_ts`` load time) as a new, uncommitted version."""
         path = self.version_path(name, run_id)
-        out = df.withColumn("created_ts", F.localtimestamp()) if stamp else df
-        out.write.mode("errorifexists").parquet(path)
+        self.stamped(df).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return Written(name, path)
 
     def commit(self, run_id: str, written: Iterable[Written]) -> None:
-        """Make a run's versions current with one append to the commit log."""
+        """Make a run's versions current by adding its commit to the log."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(run_id, now, w.table_name, w.path, w.row_count) for w in written]
         if rows:
             (self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
-             .coalesce(1).write.mode("append").parquet(self.commit_log))
+             .coalesce(1).write.mode("append").parquet(f"{self.commit_log}/run={run_id}"))
 
     def current_path(self, name: str) -> str | None:
         """Path of the newest committed version of ``name``, or None."""
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
+            log = self.history()
         except AnalysisException:
             return None
         latest = (log.where(F.col("table_name") == name)
@@ -106,4 +111,6 @@ class TableStore:
         return df if with_stamp else df.drop("created_ts")
 
     def history(self) -> DataFrame:
-        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
+        """One row per table of every committed run, also of runs that logged to ``_commits`` itself."""
+        return (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True)
+                .parquet(self.commit_log))

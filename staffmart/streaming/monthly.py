@@ -160,7 +160,7 @@ def sla_compliance_stream(spark: SparkSession, events_path: str,
                           paths: StreamPaths) -> DataFrame:
     """Monthly SLA compliance maintained as stage events arrive."""
     events = read_stream(spark, events_path, "fact_stage_event")
-    measurable = events.where(F.col("sla_days_target").isNotNull()
+    measurable = events.where(F.col("event_ts").isNotNull() & F.col("sla_days_target").isNotNull()
                               & F.col("days_in_previous_stage").isNotNull()
                               & F.col("sla_met_flag").isNotNull())
     agg = measurable.groupBy(month_start("event_ts").alias("month_start_date")).agg(
