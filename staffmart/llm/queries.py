@@ -13,7 +13,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffmart.llm import fuzzy_lines, importance, language, mixing, ngram_join, pieces, quality, succession, toxicity, warc
+from staffmart.llm import (
+    fuzzy_lines,
+    importance,
+    language,
+    mixing,
+    ngram_join,
+    passages,
+    pieces,
+    quality,
+    succession,
+    toxicity,
+    warc,
+)
 from staffmart.llm.compression import held_out
 from staffmart.operators.ranking import ensure_checkpoint_dir
 
@@ -103,3 +115,9 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Text of each document without lines that repeat earlier ones, and the number of lines removed."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return fuzzy_lines.drop_repeated_lines(docs)
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, how many of them repeat passages of earlier ones, and a digest of the others."""
+    rest = passages.drop_repeated_passages(_table(spark, folder, "documents"), window=13)
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "factors")
