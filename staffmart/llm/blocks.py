@@ -36,7 +36,7 @@ def deal(docs: DataFrame, *columns: str, block_bytes: int = 8 << 20) -> tuple[Da
                        .alias("_key"), text.alias("_text"), *columns), total
 
 
-def parts(total_bytes: int, part_bytes: int = 192 << 20) -> int:
+def parts(total_bytes: int, part_bytes: int = 24 << 20) -> int:
     """Parts of an index over texts of so many bytes, such that each can be searched in memory."""
     return 1 + total_bytes // part_bytes
 
