@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffmart.llm import (
+    collocations,
     fuzzy_lines,
     importance,
     language,
@@ -121,3 +122,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Words of each document, how many of them repeat passages of earlier ones, and a digest of the others."""
     rest = passages.drop_repeated_passages(_table(spark, folder, "documents"), window=13)
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "factors")
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand strongest phrases of two to four words in each language."""
+    return collocations.collocations(collocations.frequent_phrases(_table(spark, folder, "documents")))

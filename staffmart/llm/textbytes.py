@@ -75,7 +75,7 @@ class Texts:
         """Code points in each text."""
         return self.sums((self.data & 0xC0) != 0x80)
 
-    def _runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the runs of marked bytes; none crosses a text's border."""
         first = np.zeros(len(inside) + 1, dtype=bool)
         first[self.offsets] = True
@@ -87,11 +87,11 @@ class Texts:
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end byte of every word, in order."""
-        return self._runs(~_SPACE[self.data])
+        return self.runs(~_SPACE[self.data])
 
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end byte of every non-empty line, in order."""
-        return self._runs(self.data != 0x0A)
+        return self.runs(self.data != 0x0A)
 
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """Index of the text that holds each byte position."""
