@@ -26,6 +26,7 @@ from staffmart.llm import (
     succession,
     toxicity,
     warc,
+    whitening,
 )
 from staffmart.llm.compression import held_out
 from staffmart.operators.ranking import ensure_checkpoint_dir
@@ -127,3 +128,24 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The two thousand strongest phrases of two to four words in each language."""
     return collocations.collocations(collocations.frequent_phrases(_table(spark, folder, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, n_components: int = 8) -> DataFrame:
+    """The embeddings, in steps of 1/1024, along their directions of greatest variance."""
+    steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    rows = (whitening.rows_of_one_length(_table(spark, folder, "embeddings"), "embedding")
+            .select("vec_id", steps.alias("x")))
+    model = whitening.fit(rows, "x", n_components)
+    if model is None:
+        return spark.createDataFrame([], rows.select("vec_id").schema.add("component", "int").add("n", "long")
+                                     .add("deviation", "long").add("whitened", "double").add("explained", "double")
+                                     .add("identity_error", "double"))
+    error = whitening.identity_error(rows, "x", model)
+    totals = F.array(*(F.lit(int(t)) for t in model.totals))
+    apart = F.zip_with("x", totals, lambda x, total: x * model.n - total)
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return (whitening.whiten(rows, "x", model)
+            .select("vec_id", F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d).alias("deviation"),
+                    F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
