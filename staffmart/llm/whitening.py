@@ -149,7 +149,7 @@ def fit(vectors: DataFrame, column: str, n_components: int | None = None) -> Whi
         factors.append(_upper_factor(products, shifted=not factors))
         composed = factors[-1] @ composed
     _, scales, directions = np.linalg.svd(composed)
-    real = np.flatnonzero(scales > 1e-7 * scales[0])[:n_components]
+    real = np.flatnonzero(scales > 1e-10 * scales[0])[:n_components]
     model.components, model.variances = directions[real].T, scales[real] ** 2 / n
     return model
 
