@@ -83,37 +83,55 @@ def fit(ordinary: list[str], toxic: list[str], dictionary_bytes: int = 32_768) -
 
 
 def _common_content(texts: list[str], size: int) -> bytes:
-    samples = [(" " + t.lower()).encode()[i:i + 256] for t in texts for i in range(0, len(t), 4096)]
+    samples = [data[i:i + 256] for t in texts for data in [(" " + t.lower()).encode()] for i in range(0, len(t), 4096)]
     try:
         return zstd.train_dictionary(size, samples).as_bytes()
     except zstd.ZstdError:  # too little text to train on: the text itself serves
         return b"".join(samples)[-size:]
 
 
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The joined bytes of the texts, the hash of the bytes at each position, and of what stands around them."""
-    data = np.frombuffer(" ".join([" " * 16, *(" ".join(x.lower().split()) for x in texts), " " * 16]).encode(), np.uint8)
-    n = len(data) - GRAM - 16
-    h = np.zeros(n, dtype=np.uint64)
-    for i in range(GRAM):
-        h = (h << np.uint64(8)) | data[8 + i:8 + i + n]
-    inner = np.zeros(n, dtype=bool)  # a space between two words
-    for i in range(1, GRAM - 1):
-        inner |= data[8 + i:8 + i + n] == 0x20
-    around = np.zeros(n, dtype=np.uint64)
-    for i in (*range(8), *range(8 + GRAM, 16 + GRAM)):
-        around = around * np.uint64(0x9E3779B97F4A7C15) + data[i:i + n]
-    return data[8:], np.where(inner, np.uint64(0), h), around
-
-
-def _contexts(h: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct sequences and in how many different surroundings each occurs, so that copies count once."""
-    order = np.lexsort((around, h))
-    h, around = h[order], around[order]
-    new = np.ones(len(h), dtype=bool)
-    new[1:] = (h[1:] != h[:-1]) | (around[1:] != around[:-1])
-    keys, counts = np.unique(h[new & (h > 0)], return_counts=True)
-    return keys, counts
+def _joined(texts: list[str]) -> np.ndarray:
+    """The bytes of the texts in a row, with spaces before and after."""
+    return np.frombuffer(" ".join([" " * 16, *(" ".join(x.lower().split()) for x in texts), " " * 16]).encode(), np.uint8)
+
+
+def _grams(data: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hash of the bytes at each position, and of what stands around them, ``size`` positions at a time."""
+    for start in range(0, len(data) - GRAM - 16, size):
+        part = data[start:start + size + GRAM + 16]
+        n = len(part) - GRAM - 16
+        h = np.zeros(n, dtype=np.uint64)
+        for i in range(GRAM):
+            h = (h << np.uint64(8)) | part[8 + i:8 + i + n]
+        inner = np.zeros(n, dtype=bool)  # a space between two words
+        for i in range(1, GRAM - 1):
+            inner |= part[8 + i:8 + i + n] == 0x20
+        around = np.zeros(n, dtype=np.uint64)
+        for i in (*range(8), *range(8 + GRAM, 16 + GRAM)):
+            around = around * np.uint64(0x9E3779B97F4A7C15) + part[i:i + n]
+        yield np.where(inner, np.uint64(0), h), around
+
+
+def _contexts(data: np.ndarray, shares: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sequences and in how many different surroundings each occurs, so that copies count once.
+
+    The sequences are counted in ``shares``, dealt by a hash, so that the arrays stay small beside the texts.
+    """
+    counted = []
+    for share in range(shares):
+        found = []
+        for h, around in _grams(data):
+            mine = (h > 0) & ((h * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shares) == share)
+            found.append((h[mine], around[mine]))
+        h, around = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.uint64),) * 2
+        order = np.lexsort((around, h))
+        h, around = h[order], around[order]
+        new = np.ones(len(h), dtype=bool)
+        new[1:] = (h[1:] != h[:-1]) | (around[1:] != around[:-1])
+        counted.append(np.unique(h[new], return_counts=True))
+    keys, counts = (np.concatenate(x) for x in zip(*counted, strict=True))
+    order = np.argsort(keys)
+    return keys[order], counts[order]
 
 
 def _marked_spans(ordinary: list[str], toxic: list[str], size: int, ratio: float = 8.0,
@@ -124,9 +142,9 @@ def _marked_spans(ordinary: list[str], toxic: list[str], size: int, ratio: float
     texts and a likelihood-ratio test gives at least ``evidence``.  Overlapping
     sequences are joined to the words or stems that they stand for.
     """
-    plain_keys, plain_found = _contexts(*_grams(ordinary)[1:])
-    data, h, around = _grams(toxic)
-    keys, found = _contexts(h, around)
+    plain_keys, plain_found = _contexts(_joined(ordinary))
+    data = _joined(toxic)
+    keys, found = _contexts(data)
     if not len(plain_keys) or not len(keys):
         return b""
     at = np.minimum(np.searchsorted(plain_keys, keys), len(plain_keys) - 1)
@@ -136,7 +154,8 @@ def _marked_spans(ordinary: list[str], toxic: list[str], size: int, ratio: float
     g2 = 2 * (found * np.log(found / (both * share))
               + elsewhere * np.log(np.maximum(elsewhere, 1) / (both * (1 - share))))
     typical = keys[(found / share > ratio * elsewhere / (1 - share)) & (g2 > evidence)]
-    hit = np.concatenate([[False], np.isin(h, typical), [False]]).astype(np.int8)
+    hit = np.concatenate([[False], *(np.isin(h, typical) for h, _ in _grams(data)), [False]]).astype(np.int8)
+    data = data[8:]
     edges = np.diff(hit)
     spans = Counter(data[a:b + GRAM - 1].tobytes()
                     for a, b in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1), strict=True))
