@@ -138,6 +138,20 @@ def open_months(df: DataFrame, start: str, end: str, last_month: Column) -> Data
                         .alias("month_start_date"))
 
 
+def open_in(df: DataFrame, start: str, end: str, months: Sequence[Column]) -> DataFrame:
+    """One row per input row and month of ``months`` (first days) at whose end it is open.
+
+    For a report on a few months: no calendar is built, and rows that are open
+    at none of these month ends go no further than the scan.
+    """
+    def if_open(month: Column) -> Column:
+        last = F.last_day(month)
+        return F.when((F.col(start) <= last) & (F.col(end).isNull() | (F.col(end) > last)), month)
+
+    return (df.where(F.col(start) <= F.last_day(F.greatest(*months) if len(months) > 1 else months[0]))
+            .select("*", F.explode(F.array_compact(F.array(*map(if_open, months)))).alias("month_start_date")))
+
+
 def duration_by_month(df: DataFrame, start: str, end: str) -> DataFrame:
     """Per month of ``end``: rows with both dates, and the sum of ``end - start`` days."""
     both = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())

@@ -16,7 +16,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staffmart.operators.calendar import months_between_bounds
 from staffmart.plans import dimensions as dims
 from staffmart.plans import curation, funnel, marts, measures, outreach, profiling, trends
 from staffmart.plans import refresh as rf
@@ -460,7 +462,9 @@ def build_fact_recruiter_capacity(spark: SparkSession, location: str) -> DataFra
 def risk_heatmap(spark: SparkSession, location: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
     """Specialty-by-region backlog of one month with specialty totals and ranks."""
     model = _model(spark, location)
-    return measures.risk_heatmap(_risk(model, _dims(model)), as_of)
+    d = _dims(model)
+    risk = marts.staffing_risk_in(model, d.region, d.specialty, [measures.as_date(as_of)])
+    return measures.risk_heatmap(risk, as_of)
 
 
 def rural_comparison(spark: SparkSession, location: str) -> DataFrame:
@@ -480,14 +484,16 @@ def workload_pareto(spark: SparkSession, location: str, as_of: _dt.date | str =
     """Recruiters of one month ranked by load with the cumulative share."""
     model = _model(spark, location)
     recruiters = _dims(model).recruiter
-    return measures.workload_pareto(marts.recruiter_capacity(model, recruiters), recruiters, as_of) \
+    loads = marts.recruiter_capacity_in(model, recruiters, [F.lit(measures.as_date(as_of))])
+    return measures.workload_pareto(marts.in_calendar(model, loads), recruiters, as_of) \
         .orderBy("load_rank")
 
 
 def capacity_latest_top(spark: SparkSession, location: str) -> DataFrame:
     """The twenty-five heaviest recruiter loads in the latest month."""
     model = _model(spark, location)
-    return measures.capacity_latest_top(marts.recruiter_capacity(model, _dims(model).recruiter))
+    _, latest = months_between_bounds(marts.activity_bounds(model))
+    return measures.capacity_latest_top(marts.recruiter_capacity_in(model, _dims(model).recruiter, [latest]))
 
 
 def backlog_reconciliation(spark: SparkSession, location: str) -> DataFrame:
@@ -506,8 +512,8 @@ def executive_snapshot(spark: SparkSession, location: str,
     """Headline figures for one reporting month."""
     model = _model(spark, location)
     return measures.executive_snapshot(
-        marts.enterprise_health(model), measures.median_time_to_fill(model),
-        marts.spend_effectiveness(model), marts.quality_stability(model), as_of)
+        marts.health_in(model, [measures.as_date(as_of)]), measures.median_time_to_fill(model),
+        marts.spend_effectiveness(model), marts.hires_by_source(model), as_of)
 
 
 def run_full_refresh(spark: SparkSession, location: str) -> DataFrame:
@@ -596,10 +602,12 @@ def recruiter_workload_trend(spark: SparkSession, location: str) -> DataFrame:
 
 def insights_summary(spark: SparkSession, location: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
     """Key findings of one month with their values a year before."""
-    model = _model(spark, location)
+    model, d = _model(spark, location), _dims(_model(spark, location))
+    now = measures.as_date(as_of)
+    months = [now, trends.year_before(now)]
     return trends.insights_summary(
-        marts.enterprise_health(model), measures.median_time_to_fill(model), marts.spend_effectiveness(model),
-        marts.quality_stability(model), _risk(model, _dims(model)), as_of)
+        marts.health_in(model, months), measures.median_time_to_fill(model), marts.spend_effectiveness(model),
+        marts.hires_by_source(model), marts.staffing_risk_in(model, d.region, d.specialty, months), now)
 
 
 def build_fact_application_funnel(spark: SparkSession, location: str) -> DataFrame:

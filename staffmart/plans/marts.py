@@ -14,9 +14,10 @@ application row meets at most one row per month, whatever the outcome's number.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffmart.functions import clean, count_where, exact_ratio, mean_of, month_start, trimmed
@@ -28,6 +29,7 @@ from staffmart.operators.calendar import (
     months_between_bounds,
     open_at_month_end,
     open_at_month_end_by,
+    open_in,
     open_months,
 )
 from staffmart.operators.conform import unknown_key
@@ -146,6 +148,40 @@ def enterprise_health(model: Mapping[str, DataFrame], period: Period | None = No
                     exact_ratio("met", "events", 4).alias("sla_compliance_rate")))
 
 
+def in_calendar(model: Mapping[str, DataFrame], rows: DataFrame) -> DataFrame:
+    """The rows whose month lies in the reporting calendar."""
+    first, last = months_between_bounds(activity_bounds(model))
+    return rows.where(F.col("month_start_date").between(first, last))
+
+
+def health_in(model: Mapping[str, DataFrame], months: Sequence[_dt.date]) -> DataFrame:
+    """Backlog, offer acceptance and SLA compliance of a few months, as in ``enterprise_health``.
+
+    Offers and stage events of other months are skipped in the scan.
+    """
+    def in_months(column: str) -> Column:
+        return reduce(lambda a, b: a | b, (
+            (F.col(column) >= F.lit(m)) & (F.col(column) < F.lit(_next_month(m))) for m in months))
+
+    zero = F.lit(0).cast("bigint")
+    spine = in_calendar(model, model["fact_requisition"].sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(m) for m in months])).alias("month_start_date")))
+    backlog = (open_in(model["fact_requisition"], "open_date", "close_date", [F.lit(m) for m in months])
+               .groupBy("month_start_date").agg(F.count(F.lit(1)).alias("open_reqs_month_end")))
+    some = {"fact_offer": model["fact_offer"].where(in_months("offer_date")),
+            "fact_stage_event": model["fact_stage_event"].where(in_months("event_ts"))}
+    return (spine.join(backlog, "month_start_date", "left")
+            .join(offer_decision_parts(some), "month_start_date", "left")
+            .join(sla_parts(some), "month_start_date", "left")
+            .select("month_start_date", F.coalesce("open_reqs_month_end", zero).alias("open_reqs_month_end"),
+                    exact_ratio("accepted", "decided", 4).alias("offer_accept_rate"),
+                    exact_ratio("met", "events", 4).alias("sla_compliance_rate")))
+
+
+def _next_month(month: _dt.date) -> _dt.date:
+    return (month.replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
+
+
 # --- attribution ----------------------------------------------------------------------------
 
 def attribute(model: Mapping[str, DataFrame], outcomes: DataFrame) -> DataFrame:
@@ -312,6 +348,13 @@ def early_attrition_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
         .alias("avg_performance_rating_6mo"))
 
 
+def hires_by_source(model: Mapping[str, DataFrame]) -> DataFrame:
+    """Hires per month and source with the source's attributes, as in ``quality_stability``."""
+    sources = model["dim_source"].select("source_id", "source_type", "channel", "is_paid")
+    return _by_source(model, _hire_counts(model)).join(sources, "source_id", "left").select(
+        "month_start_date", "source_id", "source_type", "channel", "is_paid", F.col("total_hires").alias("hires"))
+
+
 def offer_declines_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
     return _by_source(model, _offer_outcomes(model)).select(
         "month_start_date", "source_id", "offers", "declined_offers",
@@ -466,6 +509,30 @@ def staffing_risk(model: Mapping[str, DataFrame], regions: DataFrame, specialtie
         F.col("d_over").cast("bigint").alias("reqs_over_threshold"),
         F.col("d_rural").cast("bigint").alias("rural_open_reqs"),
         F.col("d_hard").cast("bigint").alias("hard_to_fill_open_reqs"))
+    return _named_cells(cells, regions, specialties)
+
+
+def staffing_risk_in(model: Mapping[str, DataFrame], regions: DataFrame, specialties: DataFrame,
+                     months: Sequence[_dt.date], threshold_days: int = 60) -> DataFrame:
+    """The rows of ``staffing_risk`` for a few months, from what is open at their ends."""
+    cell = ["month_start_date", "region_key", "specialty_key"]
+    per_reference = (open_in(model["fact_requisition"], "open_date", "close_date", [F.lit(m) for m in months])
+                     .groupBy("facility_id", "role_id", "open_date", "month_start_date")
+                     .agg(F.count(F.lit(1)).alias("n")))
+    n, age = F.col("n"), F.datediff(F.last_day("month_start_date"), "open_date")
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0)).cast("bigint")
+
+    cells = conformed_requisitions(model, regions, specialties, reqs=per_reference).groupBy(*cell).agg(
+        F.sum("n").cast("bigint").alias("open_reqs"), F.sum(n * age).alias("_age_total"),
+        F.max(age).cast("int").alias("max_age_days"), total(age > threshold_days).alias("reqs_over_threshold"),
+        total(F.col("is_rural")).alias("rural_open_reqs"),
+        total(F.col("is_hard_to_fill")).alias("hard_to_fill_open_reqs"))
+    return _named_cells(in_calendar(model, cells), regions, specialties)
+
+
+def _named_cells(cells: DataFrame, regions: DataFrame, specialties: DataFrame) -> DataFrame:
     region_names = regions.select("region_key", "region_name")
     specialty_names = specialties.select("specialty_key", "specialty_name")
     return (cells.join(region_names, "region_key", "left")
@@ -511,6 +578,28 @@ def recruiter_capacity(model: Mapping[str, DataFrame], recruiters: DataFrame,
     grid = dense_grid(recruiters.select("recruiter_key"), activity_bounds(model, period))
     loads = open_at_month_end_by(reqs, "open_month", "close_month", grid, "recruiter_key",
                                  weight="n")
+    return _against_target(loads, recruiters)
+
+
+def recruiter_capacity_in(model: Mapping[str, DataFrame], recruiters: DataFrame,
+                          months: Sequence[Column]) -> DataFrame:
+    """The rows of ``recruiter_capacity`` for a few months, from what is open at their ends.
+
+    ``months`` are first days of months within the reporting calendar.
+    """
+    members = recruiter_member_by_id(recruiters).withColumnRenamed("recruiter_id", "_rid")
+    loads = (open_in(model["fact_requisition"], "open_date", "close_date", months)
+             .groupBy(trimmed("recruiter_id").alias("_rid"), "month_start_date").agg(F.count(F.lit(1)).alias("n"))
+             .join(members, "_rid", "left")
+             .select("month_start_date", "n", F.coalesce("recruiter_key", unknown_key(recruiters, "recruiter_key"))
+                     .alias("recruiter_key")))
+    idle = (recruiters.select("recruiter_key", F.explode(F.array(*months)).alias("month_start_date"),
+                              F.lit(0).cast("bigint").alias("n")).where(F.col("month_start_date").isNotNull()))
+    return _against_target(loads.unionByName(idle).groupBy("month_start_date", "recruiter_key").agg(
+        F.sum("n").cast("bigint").alias("open_reqs_month_end")), recruiters)
+
+
+def _against_target(loads: DataFrame, recruiters: DataFrame) -> DataFrame:
     attrs = recruiters.select("recruiter_key", "recruiter_id", "capacity_target_open_reqs")
     target = F.col("capacity_target_open_reqs")
     return (loads.join(attrs, "recruiter_key", "left")

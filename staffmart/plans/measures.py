@@ -9,7 +9,7 @@ size follows the calendar and the key vocabularies, not the fact tables.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,12 @@ from staffmart.plans import marts
 DEFAULT_AS_OF = _dt.date(2026, 3, 1)
 
 
+def as_date(value: _dt.date | str) -> _dt.date:
+    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value)
+
+
 def _date(value: _dt.date | str) -> Column:
-    return F.lit(value if isinstance(value, _dt.date) else _dt.date.fromisoformat(value))
+    return F.lit(as_date(value))
 
 
 def _durations(model: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,17 +59,20 @@ def approx_time_to_fill_quantiles(model: Mapping[str, DataFrame], accuracy: int
                     F.col("_q")[1].cast("int").alias("p90_days")))
 
 
-def latest_cost_per_hire(spend: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Spend and hires of the latest month up to ``as_of`` that has a cost per hire."""
+def _monthly_costs(spend: DataFrame) -> DataFrame:
+    """Spend and hires of each month that has a cost per hire."""
     monthly = spend.groupBy("month_start_date").agg(
         F.sum("total_spend_usd").cast("decimal(18,2)").alias("total_spend_usd"),
         F.sum("total_hires").cast("bigint").alias("total_hires"))
-    eligible = monthly.where((F.col("month_start_date") <= _date(as_of))
-                             & (F.col("total_hires") > 0) & F.col("total_spend_usd").isNotNull())
-    return (eligible.orderBy(F.col("month_start_date").desc()).limit(1)
-            .select("month_start_date", "total_spend_usd", "total_hires",
-                    exact_ratio("total_spend_usd", "total_hires", 2, numerator_scale=2, precision=18)
-                    .alias("cost_per_hire")))
+    return (monthly.where((F.col("total_hires") > 0) & F.col("total_spend_usd").isNotNull())
+            .withColumn("cost_per_hire", exact_ratio("total_spend_usd", "total_hires", 2, numerator_scale=2,
+                                                     precision=18)))
+
+
+def latest_cost_per_hire(spend: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Spend and hires of the latest month up to ``as_of`` that has a cost per hire."""
+    return (_monthly_costs(spend).where(F.col("month_start_date") <= _date(as_of))
+            .orderBy(F.col("month_start_date").desc()).limit(1))
 
 
 def _is_agency() -> Column:
@@ -80,38 +87,55 @@ def agency_reliance(quality: DataFrame) -> DataFrame:
             .withColumn("agency_reliance_rate", exact_ratio("agency_hires", "hires", 4)))
 
 
-def executive_snapshot(health: DataFrame, medians: DataFrame, spend: DataFrame,
-                       quality: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """One row of headline figures for the month ``as_of``.
+def headline_figures(health: DataFrame, medians: DataFrame, spend: DataFrame, hires: DataFrame,
+                     months: Sequence[_dt.date]) -> DataFrame:
+    """Headline figures for each of a few reporting months, one row per month.
 
-    Each figure comes from a small frame with at most one row; the frames are
-    stacked and reduced by one aggregation, so a figure that has no value
-    stays NULL and no join is needed.
+    Every input is reduced to one row per month (and kind of source) once; these
+    few rows then count for each reporting month that they belong to.  The
+    figures are stacked and reduced by one aggregation, so a figure that has no
+    value stays NULL and no join is needed.
     """
-    month = _date(as_of)
+    month = F.col("month_start_date")
+    wanted = F.array(*[F.lit(m) for m in months])
     figures = {"open_reqs": "bigint", "median_time_to_fill_days": "decimal(10,2)",
                "offer_accept_rate": "decimal(10,4)", "sla_compliance_rate": "decimal(10,4)",
-               "cost_per_hire": "decimal(18,2)", "agency_reliance_rate": "decimal(10,4)"}
+               "cost_per_hire": "decimal(18,2)", "agency_reliance_rate": "decimal(10,4)",
+               "non_paid_hire_share": "decimal(10,4)"}
+
+    def part(df: DataFrame, **cols: Column | str) -> DataFrame:
+        return df.select("as_of_month", *[
+            (F.lit(None) if name not in cols else F.col(cols[name]) if isinstance(cols[name], str) else cols[name])
+            .cast(kind).alias(name) for name, kind in figures.items()])
+
+    def up_to_each(df: DataFrame) -> DataFrame:
+        return df.withColumn("as_of_month", F.explode(F.filter(wanted, lambda m: m >= month)))
+
+    def of_each(df: DataFrame) -> DataFrame:
+        return df.where(month.isin(*months)).withColumnRenamed("month_start_date", "as_of_month")
 
-    def part(df: DataFrame, **cols: Column) -> DataFrame:
-        return df.select(*[(cols[name] if name in cols else F.lit(None)).cast(kind).alias(name)
-                           for name, kind in figures.items()])
+    def hires_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
 
-    h = health.where(F.col("month_start_date") == month)
+    by_kind = hires.groupBy("month_start_date", "source_type", "is_paid").agg(F.sum("hires").alias("_n"))
     parts = [
-        part(health.sparkSession.range(1)),
-        part(h, open_reqs=F.col("open_reqs_month_end"), offer_accept_rate=F.col("offer_accept_rate"),
-             sla_compliance_rate=F.col("sla_compliance_rate")),
-        part(medians.where(F.col("month_start_date") == month),
-             median_time_to_fill_days=F.col("median_time_to_fill_days")),
-        part(latest_cost_per_hire(spend, as_of), cost_per_hire=F.col("cost_per_hire")),
-        part(quality.where(F.col("month_start_date") <= month)
-             .agg(F.sum("hires").alias("_h"),
-                  F.sum(F.when(_is_agency(), F.col("hires")).otherwise(0)).alias("_a")),
-             agency_reliance_rate=exact_ratio("_a", "_h", 4)),
+        part(health.sparkSession.range(1).select(F.explode(wanted).alias("as_of_month"))),
+        part(of_each(health), open_reqs="open_reqs_month_end", offer_accept_rate="offer_accept_rate",
+             sla_compliance_rate="sla_compliance_rate"),
+        part(of_each(medians), median_time_to_fill_days="median_time_to_fill_days"),
+        part(up_to_each(_monthly_costs(spend)).groupBy("as_of_month")
+             .agg(F.max_by("cost_per_hire", "month_start_date").alias("_cost")), cost_per_hire="_cost"),
+        part(up_to_each(by_kind).groupBy("as_of_month")
+             .agg(F.sum("_n").alias("_h"), hires_where(_is_agency()).alias("_a"), hires_where(~F.col("is_paid")).alias("_u")),
+             agency_reliance_rate=exact_ratio("_a", "_h", 4), non_paid_hire_share=exact_ratio("_u", "_h", 4)),
     ]
-    return union_all(parts).agg(*[F.max(name).alias(name) for name in figures]).select(
-        month.alias("as_of_month"), *figures)
+    return union_all(parts).groupBy("as_of_month").agg(*[F.max(name).alias(name) for name in figures])
+
+
+def executive_snapshot(health: DataFrame, medians: DataFrame, spend: DataFrame,
+                       hires: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """One row of headline figures for the month ``as_of``."""
+    return headline_figures(health, medians, spend, hires, [as_date(as_of)]).drop("non_paid_hire_share")
 
 
 def channel_mix(quality: DataFrame, spend: DataFrame, sources: DataFrame,

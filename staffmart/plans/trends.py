@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staffmart.functions import exact_ratio
 from staffmart.operators.calendar import months_between_bounds
 from staffmart.plans import marts
-from staffmart.plans.measures import DEFAULT_AS_OF, executive_snapshot
+from staffmart.plans.measures import DEFAULT_AS_OF, as_date, headline_figures
 
 
 def _cost(spend: str, divisor: str) -> Column:
@@ -83,19 +83,10 @@ def recruiter_workload_trend(capacity: DataFrame) -> DataFrame:
             .withColumn("mom_change", F.col("open_reqs_month_end") - F.col("prior_month_open_reqs")))
 
 
-HEADLINES = ("open_reqs", "median_time_to_fill_days", "cost_per_hire", "agency_reliance_rate")
+HEADLINES = ("open_reqs", "median_time_to_fill_days", "cost_per_hire", "agency_reliance_rate", "non_paid_hire_share")
 _VALUE = "decimal(18,4)"
 
 
-def _headlines(snapshot: DataFrame, quality: DataFrame, month: _dt.date, name: str) -> DataFrame:
-    unpaid = F.sum(F.when(~F.col("is_paid"), F.col("hires")).otherwise(0))
-    share = (quality.where(F.col("month_start_date") <= F.lit(month))
-             .agg(exact_ratio(unpaid, F.sum("hires"), 4).cast(_VALUE).alias(name)))
-    rows = F.array(*[F.struct(F.lit(c).alias("finding"), F.col(c).cast(_VALUE).alias(name)) for c in HEADLINES])
-    return snapshot.select(F.inline(rows)).unionByName(
-        share.select(F.lit("non_paid_hire_share").alias("finding"), name))
-
-
 def _elevated_specialties(risk: DataFrame, now: _dt.date, before: _dt.date) -> DataFrame:
     """Specialties with a larger share of old requisitions than all specialties together."""
     def total(month: _dt.date, column: str) -> Column:
@@ -115,15 +106,23 @@ def _elevated_specialties(risk: DataFrame, now: _dt.date, before: _dt.date) -> D
                     exact_ratio("_over_before", "_open_before", 4).cast(_VALUE).alias("earlier_value")))
 
 
-def insights_summary(health: DataFrame, medians: DataFrame, spend: DataFrame, quality: DataFrame,
+def year_before(month: _dt.date) -> _dt.date:
+    return month.replace(year=month.year - 1)
+
+
+def insights_summary(health: DataFrame, medians: DataFrame, spend: DataFrame, hires: DataFrame,
                      risk: DataFrame, as_of: _dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Key findings for the month ``as_of`` with their values a year before and the direction."""
-    now = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(as_of)
-    before = now.replace(year=now.year - 1)
-    values = [_headlines(executive_snapshot(health, medians, spend, quality, month), quality, month, name)
-              for month, name in ((now, "current_value"), (before, "earlier_value"))]
-    headlines = (values[0].unionByName(values[1], allowMissingColumns=True).groupBy("finding")
-                 .agg(F.max("current_value").alias("current_value"), F.max("earlier_value").alias("earlier_value")))
+    now = as_date(as_of)
+    before = year_before(now)
+    figures = headline_figures(health, medians, spend, hires, [now, before])
+    named = F.array(*[F.struct(F.lit(c).alias("finding"), F.col(c).cast(_VALUE).alias("value")) for c in HEADLINES])
+
+    def value_of(month: _dt.date) -> Column:
+        return F.max(F.when(F.col("as_of_month") == F.lit(month), F.col("value")))
+
+    headlines = (figures.select("as_of_month", F.inline(named)).groupBy("finding")
+                 .agg(value_of(now).alias("current_value"), value_of(before).alias("earlier_value")))
     change = F.col("change")
     return (_elevated_specialties(risk, now, before).unionByName(headlines, allowMissingColumns=True)
             .withColumn("change", (F.col("current_value") - F.col("earlier_value")).cast(_VALUE))
