@@ -278,3 +278,25 @@ def compare_tables(left: DataFrame, right: DataFrame, left_name: str = "left",
             F.col("left_only_rows").cast("bigint"), F.col("right_only_rows").cast("bigint"),
             (F.lit(same_schema) & (F.col("left_only_rows") == 0)
              & (F.col("right_only_rows") == 0)).alias("is_copy"))
+
+
+def table_copies(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name``, ``row_count`` and ``copy_of``, the other tables with the same columns and rows.
+
+    Each table is read once and reduced to a fingerprint of its content: the
+    number of rows and two sums over hashes of whole rows.  The order of rows
+    doesn't matter, repeated rows do, and so do column names and types.
+    """
+    def fingerprint(name: str, df: DataFrame) -> DataFrame:
+        missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+        row = [F.col(c) for c in df.columns] + [missing]
+        sums = [F.coalesce(F.sum(F.xxhash64(F.lit(i), *row).cast("decimal(38,0)")), F.lit(0)) for i in range(2)]
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"), *[x.alias(f"_{i}") for i, x in enumerate(sums)]) \
+            .select(F.lit(name).alias("table_name"), "row_count", F.struct(
+                F.lit(df.schema.simpleString()), "row_count", "_0", "_1").alias("_content"))
+
+    alike = (union_all(fingerprint(name, df) for name, df in tables.items())
+             .groupBy("_content").agg(F.collect_list("table_name").alias("_names")))
+    return alike.select(F.explode("_names").alias("table_name"), F.col("_content.row_count").alias("row_count"), "_names") \
+        .select("table_name", "row_count",
+                F.sort_array(F.array_except("_names", F.array("table_name"))).alias("copy_of")).orderBy("table_name")

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffmart.operators.calendar import months_between_bounds
+from staffmart.operators.quality import table_copies
 from staffmart.plans import dimensions as dims
 from staffmart.plans import curation, funnel, marts, measures, outreach, profiling, trends
 from staffmart.plans import refresh as rf
 from staffmart.sources.loader import ingest_report, load_model
-from staffmart.sources.schema import SCHEMAS
+from staffmart.sources.schema import DELIVERED_TABLES, SCHEMAS
 from staffmart.sources.store import TableStore
 
 AS_OF = measures.DEFAULT_AS_OF
@@ -143,6 +144,12 @@ def profile_sources(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path).drop("created_ts").orderBy("table_name")
 
 
+def compare_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Which tables of a delivery are copies of each other under another name."""
+    return table_copies({name: spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+                         for name in DELIVERED_TABLES})
+
+
 def curate_sources(spark: SparkSession, location: str) -> DataFrame:
     """Split every source table into clean and quarantined rows, written to the
     store with the reasons; returns the number of each per table."""

@@ -72,6 +72,9 @@ SCHEMAS: dict[str, StructType] = {
 # Outreach is an extract of its own, which the profiling pass and the marts don't need.
 SOURCE_TABLES: tuple[str, ...] = tuple(t for t in SCHEMAS if t != "fact_outreach_event")
 
+# Every table of a delivery.  The one called date dimension holds no dates, so no report reads it.
+DELIVERED_TABLES: tuple[str, ...] = (*SCHEMAS, "dim_date")
+
 # Single-column natural key of each table that has one (its first column).
 PRIMARY_KEYS: dict[str, str] = {
     "dim_source": "source_id",

@@ -21,10 +21,9 @@ grows, and still nothing is deleted.
 
 State size: the SLA and spend roll-ups keep one state row per month and key,
 which grows with the calendar, not with the data.  Duplicate detection keeps
-one state row per distinct event content; on a cluster run it with the
-RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so state spills to local
-disk and is checkpointed to shared storage.
+one state row per distinct event content, so it starts with the RocksDB state
+store, which holds the state on disk and saves its changes to the checkpoint,
+and it compacts its log by itself.
 """
 
 from __future__ import annotations
@@ -41,6 +40,9 @@ from staffmart.functions import count_where, exact_ratio, month_start
 from staffmart.sources.schema import SCHEMAS, STAGE_EVENT_CONTENT
 from staffmart.sources.store import store_root
 
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -87,19 +89,28 @@ def _append_updates(updates_path: str):
 
 
 def run_update_stream(aggregated: DataFrame, paths: StreamPaths, name: str,
-                      keep: F.Column | None = None) -> None:
+                      keep: F.Column | None = None, on_disk: bool = False) -> None:
     """Run a stateful aggregation until all available input is consumed.
 
-    ``keep`` filters the changed groups before they reach the log.
+    ``keep`` filters the changed groups before they reach the log.  ``on_disk``
+    keeps the state of a new stream in RocksDB; a stream that has started goes
+    on with the kind of state that its checkpoint names.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(keep) if keep is not None else batch
         _append_updates(paths.updates)(rows, batch_id)
 
-    query = (aggregated.writeStream.outputMode("update").queryName(name)
-             .option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(sink).trigger(availableNow=True).start())
-    query.awaitTermination()
+    conf = aggregated.sparkSession.conf
+    before = conf.get(_PROVIDER)
+    if on_disk:
+        conf.set(_PROVIDER, ON_DISK)
+    try:
+        query = (aggregated.writeStream.outputMode("update").queryName(name)
+                 .option("checkpointLocation", paths.checkpoint)
+                 .foreachBatch(sink).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        conf.set(_PROVIDER, before)
 
 
 def _read(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -156,6 +167,21 @@ def compact(spark: SparkSession, paths: StreamPaths, keys: Sequence[str],
      .write.mode("append").partitionBy("upto").parquet(paths.snapshots))
 
 
+def compact_if_due(spark: SparkSession, paths: StreamPaths, keys: Sequence[str], values: Sequence[str],
+                   schema: str, every: int) -> None:
+    """Write a snapshot once ``every`` batches with changes have come after the last one.
+
+    Both numbers come from folder names, without reading any row.
+    """
+    log, snapshots = _read(spark, paths.updates), _read(spark, paths.snapshots)
+    if log is None:
+        return
+    if snapshots is not None:
+        log = log.where(F.col("batch_id") > snapshots.agg(F.max("upto")).first()[0])
+    if log.select("batch_id").distinct().count() >= every:
+        compact(spark, paths, keys, values, schema)
+
+
 def sla_compliance_stream(spark: SparkSession, events_path: str,
                           paths: StreamPaths) -> DataFrame:
     """Monthly SLA compliance maintained as stage events arrive."""
@@ -198,15 +224,22 @@ def spend_monthly_stream(spark: SparkSession, daily_path: str, paths: StreamPath
                          "total_spend_usd decimal(18,2)", paths.snapshots)
 
 
-def duplicate_events_stream(spark: SparkSession, events_path: str,
-                            paths: StreamPaths) -> DataFrame:
+DUPLICATES_SCHEMA = ("application_id string, event_ts timestamp_ntz, from_stage string, to_stage string, "
+                     "event_type string, actor_type string, recruiter_id string, dup_count bigint")
+
+
+def duplicate_events_stream(spark: SparkSession, events_path: str, paths: StreamPaths,
+                            compact_every: int = 20) -> DataFrame:
     """Groups of stage events with the same business content, kept current as
-    events arrive; a copy arriving long after its original still joins it."""
+    events arrive; a copy arriving long after its original still joins it.
+
+    The state, one row per distinct event, lies on disk.  The log of updates is
+    compacted after every ``compact_every`` batches.
+    """
     events = read_stream(spark, events_path, "fact_stage_event")
     agg = events.groupBy(*STAGE_EVENT_CONTENT).agg(
         F.count(F.lit(1)).cast("bigint").alias("dup_count"))
-    run_update_stream(agg, paths, "duplicate_events_stream", keep=F.col("dup_count") > 1)
-    return current_state(spark, paths.updates, list(STAGE_EVENT_CONTENT), ["dup_count"],
-                         "application_id string, event_ts timestamp_ntz, from_stage string, "
-                         "to_stage string, event_type string, actor_type string, "
-                         "recruiter_id string, dup_count bigint", paths.snapshots)
+    run_update_stream(agg, paths, "duplicate_events_stream", keep=F.col("dup_count") > 1, on_disk=True)
+    groups = (list(STAGE_EVENT_CONTENT), ["dup_count"], DUPLICATES_SCHEMA)
+    compact_if_due(spark, paths, *groups, every=compact_every)
+    return current_state(spark, paths.updates, *groups, paths.snapshots)

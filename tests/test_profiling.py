@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from staffmart.operators.quality import table_copies
 from staffmart.plans import dimensions as dims
 from staffmart.plans import profiling
 from tests.builders import d, model
@@ -127,3 +128,15 @@ def test_single_scan_pass_equals_the_individual_checks(spark, data_root):
                     [(f.name, f.dataType) for f in want.schema], name
                 assert df.collect() == want.collect(), name
             assert run.summary(combined).collect() == profiling.profile_summary(individual).collect()
+
+
+def test_copies_are_found_under_other_names(spark):
+    schema = "a string, b string"
+    rows = [("x", None), (None, "x"), ("y", "z"), ("y", "z")]
+    tables = {"one": spark.createDataFrame(rows, schema), "two": spark.createDataFrame(rows[::-1], schema),
+              "swapped": spark.createDataFrame([("x", None), ("x", None), ("y", "z"), ("y", "z")], schema),
+              "fewer": spark.createDataFrame(rows[:3], schema), "renamed": spark.createDataFrame(rows, "a string, c string"),
+              "empty": spark.createDataFrame([], schema)}
+    found = {r.table_name: (r.row_count, r.copy_of) for r in table_copies(tables).collect()}
+    assert found == {"one": (4, ["two"]), "two": (4, ["one"]), "swapped": (4, []), "fewer": (3, []),
+                     "renamed": (4, []), "empty": (0, [])}

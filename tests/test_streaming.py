@@ -122,3 +122,20 @@ def test_streaming_jobs_read_a_file_and_a_folder_of_part_files(spark):
         spend = jobs.streaming_spend_monthly(spark, folder).collect()
         assert [r.total_spend_usd for r in spend] == [Decimal("4.50")] * 3
         assert jobs.streaming_duplicate_stage_events(spark, folder).count() == 3
+
+
+def test_duplicates_resume_from_a_snapshot_with_state_on_disk(spark):
+    landing = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    paths = StreamPaths.for_job(spark, "dups-compact", landing, root=root)
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    first, other = event(1, dt.datetime(2024, 1, 5)), event(2, dt.datetime(2024, 1, 6))
+    found = []
+    for batch, rows in enumerate(([first, first, other], [other, first], [event(3, dt.datetime(2024, 1, 7))])):
+        land(spark, landing, f"b{batch}", rows, "fact_stage_event")
+        result = duplicate_events_stream(spark, f"{landing}/*", paths, compact_every=1)
+        found.append(sorted(r.dup_count for r in result.collect()))
+    assert found == [[2], [2, 3], [2, 3]]
+    assert {r.upto for r in spark.read.parquet(paths.snapshots).select("upto").collect()} >= {0, 1}
+    assert glob.glob(f"{paths.checkpoint}/state/**/*.zip", recursive=True)  # written by RocksDB only
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
