@@ -31,6 +31,7 @@ from staffmart.operators.conform import (
     resolve_reference,
     unknown_key,
 )
+from staffmart.operators.lookup import attach
 from staffmart.operators.quality import union_all
 from staffmart.operators.ranking import number_rows
 
@@ -168,6 +169,10 @@ def recruiter_member_by_id(recruiters: DataFrame) -> DataFrame:
             .agg(F.min("recruiter_key").alias("recruiter_key")))
 
 
+def _join_collapsed(rows: DataFrame, key: str, lookup: DataFrame) -> DataFrame:
+    return rows.join(lookup, key, "left")
+
+
 def conformed_requisitions(model: Mapping[str, DataFrame], regions: DataFrame,
                            specialties: DataFrame, recruiters: DataFrame | None = None,
                            reqs: DataFrame | None = None) -> DataFrame:
@@ -180,21 +185,23 @@ def conformed_requisitions(model: Mapping[str, DataFrame], regions: DataFrame,
     ``reqs`` may replace the requisition table with requisitions already
     collapsed per reference (with a count column): aggregating callers do so,
     so that a dominant or NULL facility or role id reaches the joins as a
-    handful of rows rather than as a skewed key.
+    handful of rows rather than as a skewed key.  Without it, the rows of
+    dominant, NULL and blank ids are spread over all tasks.
     """
     facilities = resolve_reference(model["dim_facility"], "facility_id", "region", regions,
                                    "region_name_upper", "region_key", "region_key", flag="is_rural")
     roles = resolve_reference(model["dim_role"], "role_id", "specialty", specialties,
                               "specialty_name_upper", "specialty_key", "specialty_key",
                               flag="is_hard_to_fill")
+    join = attach if reqs is None else _join_collapsed
     reqs = reqs if reqs is not None else model["fact_requisition"]
-    out = reqs.join(facilities, "facility_id", "left").join(roles, "role_id", "left")
+    out = join(join(reqs, "facility_id", facilities), "role_id", roles)
     keys = [F.coalesce("region_key", unknown_key(regions, "region_key")).alias("region_key"),
             F.coalesce("specialty_key", unknown_key(specialties, "specialty_key"))
             .alias("specialty_key")]
     if recruiters is not None:
         members = recruiter_member_by_id(recruiters).withColumnRenamed("recruiter_id", "_rid")
-        out = out.withColumn("_rid", trimmed("recruiter_id")).join(members, "_rid", "left")
+        out = join(out.withColumn("_rid", trimmed("recruiter_id")), "_rid", members)
         keys.append(F.coalesce("recruiter_key", unknown_key(recruiters, "recruiter_key"))
                     .alias("recruiter_key"))
     return out.select(*reqs.columns, *keys,
