@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from staffmart.operators.calendar import months_between_bounds
 from staffmart.operators.quality import table_copies
 from staffmart.plans import dimensions as dims
-from staffmart.plans import curation, funnel, marts, measures, outreach, profiling, trends
+from staffmart.plans import curation, funnel, lifecycle, marts, measures, outreach, profiling, trends
 from staffmart.plans import refresh as rf
 from staffmart.sources.loader import ingest_report, load_model
 from staffmart.sources.schema import DELIVERED_TABLES, SCHEMAS
@@ -627,6 +627,31 @@ def stage_sequence_breaks(spark: SparkSession, location: str) -> DataFrame:
     return funnel.stage_sequence_breaks(_model(spark, location))
 
 
+# --- single records -------------------------------------------------------------------------------
+
+def build_fact_application_lifecycle(spark: SparkSession, location: str) -> DataFrame:
+    """Build, check and publish the history of each application, from applying to early attrition."""
+    model = _model(spark, location)
+    d = _dims(model)
+    table = lifecycle.application_lifecycle(model, d.region, d.specialty, d.recruiter)
+    return _publish_one(spark, "fact_application_lifecycle", table, {})
+
+
+def requisition_worklist(spark: SparkSession, location: str,
+                         as_of: _dt.date | str = lifecycle.EXTRACT_DATE) -> DataFrame:
+    """Open requisitions with their age, start target and applications still in progress."""
+    model = _model(spark, location)
+    d = _dims(model)
+    return lifecycle.requisition_worklist(model, d.region, d.specialty, d.recruiter, measures.as_date(as_of))
+
+
+def build_fact_hire_retention(spark: SparkSession, location: str,
+                              as_of: _dt.date | str = lifecycle.EXTRACT_DATE) -> DataFrame:
+    """Build, check and publish the share of hires still employed after 3 to 24 months."""
+    table = lifecycle.hire_retention(_model(spark, location), measures.as_date(as_of))
+    return _publish_one(spark, "fact_hire_retention", table, {})
+
+
 # --- outreach -------------------------------------------------------------------------------------
 
 def profile_outreach(spark: SparkSession, location: str) -> DataFrame:

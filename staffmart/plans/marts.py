@@ -317,7 +317,7 @@ def _source_or_unknown():
     return F.coalesce(F.col("source_id"), F.lit(UNKNOWN)).alias("source_id")
 
 
-def _by_source(model: Mapping[str, DataFrame], outcomes: DataFrame) -> DataFrame:
+def sums_by_source(model: Mapping[str, DataFrame], outcomes: DataFrame) -> DataFrame:
     """Sums of all counts in ``outcomes`` per month and source of their applications."""
     counts = [c for c in outcomes.columns if c not in ("application_id", "month_start_date")]
     return attribute(model, outcomes).groupBy("month_start_date", _source_or_unknown()).agg(
@@ -341,7 +341,7 @@ def _offer_outcomes(model: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def early_attrition_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
-    return _by_source(model, _hire_outcomes(model)).select(
+    return sums_by_source(model, _hire_outcomes(model)).select(
         "month_start_date", "source_id", "hires", "early_attrition_hires_90d",
         exact_ratio("early_attrition_hires_90d", "hires", 4).alias("early_attrition_rate_90d"),
         mean_of("rating_sum", "rating_n", 4, total_scale=4, precision=9)
@@ -351,12 +351,12 @@ def early_attrition_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
 def hires_by_source(model: Mapping[str, DataFrame]) -> DataFrame:
     """Hires per month and source with the source's attributes, as in ``quality_stability``."""
     sources = model["dim_source"].select("source_id", "source_type", "channel", "is_paid")
-    return _by_source(model, _hire_counts(model)).join(sources, "source_id", "left").select(
+    return sums_by_source(model, _hire_counts(model)).join(sources, "source_id", "left").select(
         "month_start_date", "source_id", "source_type", "channel", "is_paid", F.col("total_hires").alias("hires"))
 
 
 def offer_declines_monthly(model: Mapping[str, DataFrame]) -> DataFrame:
-    return _by_source(model, _offer_outcomes(model)).select(
+    return sums_by_source(model, _offer_outcomes(model)).select(
         "month_start_date", "source_id", "offers", "declined_offers",
         exact_ratio("declined_offers", "offers", 4).alias("offer_decline_rate"))
 
@@ -398,8 +398,7 @@ def quality_stability(model: Mapping[str, DataFrame]) -> DataFrame:
     source, on every (month, source) found on either side, with the source's
     attributes (a repeated source id in ``dim_source`` repeats the row)."""
     zero = F.lit(0).cast("bigint")
-    both = _by_source(model, _hire_outcomes(model).unionByName(_offer_outcomes(model),
-                                                               allowMissingColumns=True))
+    both = sums_by_source(model, _hire_outcomes(model).unionByName(_offer_outcomes(model), allowMissingColumns=True))
     sources = model["dim_source"].select("source_id", "source_type", "channel", "is_paid")
     return both.join(sources, "source_id", "left").select(
         "month_start_date", "source_id", "source_type", "channel", "is_paid",

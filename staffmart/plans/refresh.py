@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from staffmart.operators.quality import grain_violations
 from staffmart.plans import dimensions as dims
 from staffmart.plans import marts, measures
+from staffmart.sources.schema import SCHEMAS
 from staffmart.sources.store import TableStore, Written, new_run_id
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,9 @@ GRAINS: dict[str, Grain] = {
                                 ("month_start_date", "region_key", "specialty_key")),
     "fact_recruiter_capacity": Grain(("month_start_date", "recruiter_key"),
                                      ("month_start_date", "recruiter_key")),
+    "fact_hire_retention": Grain(("month_start_date", "source_id", "months_after_start"),
+                                 ("month_start_date", "source_id", "months_after_start")),
+    "fact_application_lifecycle": Grain(tuple(SCHEMAS["fact_application"].names), ("application_id",)),
     "fact_application_funnel": Grain(("month_start_date", "source_id", "stage"),
                                      ("month_start_date", "source_id", "stage")),
 }
