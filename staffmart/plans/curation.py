@@ -127,6 +127,12 @@ def curate_sources(store: TableStore, model: Model, parallel_jobs: int = 8) -> D
     ``resent_<table>`` and ``dangling_references``.  Clean tables hold the
     source's columns, with ``reasons`` and ``details`` always empty.
     """
+    counts, _ = curate(store, model, parallel_jobs)
+    return counts
+
+
+def curate(store: TableStore, model: Model, parallel_jobs: int = 8) -> tuple[DataFrame, list[Written]]:
+    """The work of ``curate_sources``; also returns what this run has written."""
     run_id = new_run_id()
     tables = {name: model[name] for name in SCHEMAS}
     found = {f"conflict_{name}": conflicting_keys(df, KEYS[name]) for name, df in tables.items()}
@@ -155,11 +161,12 @@ def curate_sources(store: TableStore, model: Model, parallel_jobs: int = 8) -> D
         return _write_split(store, name, judged, run_id)
 
     split_tables = dict(zip(tables, in_parallel(split, tables, parallel_jobs), strict=True))
-    store.commit(run_id, [*findings.values(), *(w for _, written in split_tables.values() for w in written)])
+    written = [*findings.values(), *(w for _, parts in split_tables.values() for w in parts)]
+    store.commit(run_id, written)
     return store.spark.createDataFrame(
         [(name, counts["row_count"], counts["row_count"] - counts["kept"], counts["quarantined"],
           counts["kept"] - counts["quarantined"]) for name, (counts, _) in split_tables.items()],
-        "table_name string, row_count bigint, repeated_rows bigint, quarantined_rows bigint, clean_rows bigint")
+        "table_name string, row_count bigint, repeated_rows bigint, quarantined_rows bigint, clean_rows bigint"), written
 
 
 def _write_split(store: TableStore, name: str, judged: DataFrame,
@@ -183,8 +190,10 @@ def _write_split(store: TableStore, name: str, judged: DataFrame,
                     Written(f"quarantine_{name}", f"{whole.path}/state=quarantined", sizes["quarantined"])]
 
 
-def curated_model(store: TableStore) -> Model:
-    """The clean rows of the newest curation, as source tables for any job of this package."""
+def curated_model(store: TableStore, written: Sequence[Written] | None = None) -> Model:
+    """The clean rows of a curation, by default the newest, as source tables for any job of this package."""
+    paths = ({w.table_name: w.path for w in written} if written is not None
+             else {f"clean_{name}": store.current_path(f"clean_{name}") for name in SCHEMAS})
     return model_from_frames(store.spark, {
-        name: store.read_current(f"clean_{name}").select(*schema.names)
+        name: store.spark.read.parquet(paths[f"clean_{name}"]).select(*schema.names)
         for name, schema in SCHEMAS.items()})

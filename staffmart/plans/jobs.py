@@ -607,6 +607,13 @@ def recruiter_workload_trend(spark: SparkSession, location: str) -> DataFrame:
     return trends.recruiter_workload_trend(marts.recruiter_capacity(model, _dims(model).recruiter))
 
 
+def kpi_on_clean_data(spark: SparkSession, location: str) -> DataFrame:
+    """How far defects in the data move the KPIs: each monthly figure before and after curation."""
+    store = TableStore(spark)
+    _, written = curation.curate(store, load_model(spark, location, tables=SCHEMAS))
+    return trends.kpi_differences(_model(spark, location), curation.curated_model(store, written))
+
+
 def insights_summary(spark: SparkSession, location: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
     """Key findings of one month with their values a year before."""
     model, d = _model(spark, location), _dims(_model(spark, location))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staffmart.functions import exact_ratio
 from staffmart.operators.calendar import months_between_bounds
+from staffmart.operators.quality import union_all
 from staffmart.plans import marts
 from staffmart.plans.measures import DEFAULT_AS_OF, as_date, headline_figures
 
@@ -127,3 +128,35 @@ def insights_summary(health: DataFrame, medians: DataFrame, spend: DataFrame, hi
     return (_elevated_specialties(risk, now, before).unionByName(headlines, allowMissingColumns=True)
             .withColumn("change", (F.col("current_value") - F.col("earlier_value")).cast(_VALUE))
             .withColumn("direction", F.when(change > 0, "up").when(change < 0, "down").when(change == 0, "flat")))
+
+
+_FIGURE = "decimal(20,4)"
+
+
+def monthly_figures(model: Mapping[str, DataFrame]) -> DataFrame:
+    """``month_start_date``, ``measure`` and ``value`` of the monthly KPIs, over all sources and campaigns."""
+    health = marts.enterprise_health(model)
+    spend = marts.spend_monthly(model).groupBy("month_start_date").agg(F.sum("total_spend_usd").alias("total_spend_usd"))
+    hires = (marts.early_attrition_monthly(model).groupBy("month_start_date")
+             .agg(F.sum("hires").alias("hires"), F.sum("early_attrition_hires_90d").alias("_early"))
+             .select("month_start_date", "hires", exact_ratio("_early", "hires", 4).alias("early_attrition_rate_90d")))
+    offers = (marts.offer_declines_monthly(model).groupBy("month_start_date")
+              .agg(F.sum("offers").alias("_offers"), F.sum("declined_offers").alias("_declined"))
+              .select("month_start_date", exact_ratio("_declined", "_offers", 4).alias("offer_decline_rate")))
+
+    def stacked(df: DataFrame) -> DataFrame:
+        return df.select("month_start_date", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("measure"), F.col(c).cast(_FIGURE).alias("value"))
+            for c in df.columns if c != "month_start_date"])))
+
+    return union_all(map(stacked, (health, spend, hires, offers))).where(F.col("value").isNotNull())
+
+
+def kpi_differences(delivered: Mapping[str, DataFrame], curated: Mapping[str, DataFrame]) -> DataFrame:
+    """Each monthly KPI from the data as delivered, from the curated data, and how far they differ."""
+    both = monthly_figures(delivered).withColumn("_curated", F.lit(False)).unionByName(
+        monthly_figures(curated).withColumn("_curated", F.lit(True)))
+    return (both.groupBy("month_start_date", "measure").agg(
+        F.max(F.when(~F.col("_curated"), F.col("value"))).alias("as_delivered"),
+        F.max(F.when(F.col("_curated"), F.col("value"))).alias("curated"))
+        .withColumn("difference", (F.col("curated") - F.col("as_delivered")).cast(_FIGURE)))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 
-from staffmart.plans import curation
+from staffmart.plans import curation, trends
 from staffmart.sources.loader import load_model
 from staffmart.sources.schema import SCHEMAS
 from staffmart.sources.store import TableStore
@@ -119,3 +120,20 @@ def test_every_row_is_accounted_for_and_a_rerun_replaces(spark, data_root, store
     assert store.current_path("clean_fact_offer") != before
     again = {r.table_name: r for r in curation.curate_sources(store, curation.curated_model(store)).collect()}
     assert all(r.repeated_rows == 0 for r in again.values())
+
+
+def test_curated_figures_stand_beside_delivered_ones(spark, store_root):
+    store = TableStore(spark, store_root)
+    delivered = model(
+        spark, dim_recruiter=[("r",)], dim_source=[("s",)], dim_campaign=[("c",)], fact_outreach_event=[],
+        fact_requisition=[("q1", None, None, "r", DAY), ("q1", None, None, "r", DAY), ("q2", None, None, "gone", DAY),
+                          ("q3", None, None, "r", d("2024-01-10"), d("2024-02-20"))],
+        fact_job_board_daily=[(DAY, "s", "c", 1, 1, 1, 1, Decimal("2.50")), (None, "s", "c", 1, 1, 1, 1, Decimal("4.00"))])
+    _, written = curation.curate(store, delivered)
+    rows = {(r.month_start_date, r.measure): tuple(r)[2:]
+            for r in trends.kpi_differences(delivered, curation.curated_model(store, written)).collect()}
+    assert rows[DAY, "open_reqs_month_end"] == (4, 2, -2)
+    assert rows[d("2024-02-01"), "avg_time_to_fill_days"] == (41, 41, 0)
+    assert rows[DAY, "total_spend_usd"] == (Decimal("2.5"), Decimal("2.5"), 0)
+    assert rows[None, "total_spend_usd"] == (4, None, None)
+    assert (DAY, "offer_accept_rate") not in rows
