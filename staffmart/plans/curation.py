@@ -55,19 +55,39 @@ def _any(conditions: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions, F.lit(False))
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all values; it also takes in which are NULL, as hashing a NULL changes nothing."""
+    return F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns))
+
+
 def conflicting_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Complete keys that rows with different values share, with the number of these rows.
 
-    Most keys occur once, so keys are counted first and only the rows of
-    repeated ones are compared as a whole.
+    Rows are told apart by their hashes, so that only keys and hashes are shuffled.
     """
     present = df.where(~_any([F.col(k).isNull() for k in keys]))
-    repeated = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    return (present.join(repeated, list(keys), "left_semi").distinct()
+    return (present.select(*keys, row_hash(df).alias("_row")).distinct()
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("conflicting_rows"))
             .where(F.col("conflicting_rows") > 1))
 
 
+def repeated_hashes(df: DataFrame) -> DataFrame:
+    """The hashes, as ``_row``, that several rows have."""
+    return (df.groupBy(row_hash(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select("_row"))
+
+
+def different_rows(df: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One of each group of equal rows, with their number as ``copies``.
+
+    Most rows occur once.  Only those whose hash is in ``repeated`` are grouped as a whole.
+    """
+    hashed = df.withColumn("_row", row_hash(df))
+    once = hashed.join(repeated, "_row", "left_anti").select(*df.columns, F.lit(1).cast("bigint").alias("copies"))
+    several = hashed.join(repeated, "_row", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return once.unionByName(several)
+
+
 def resent_content(df: DataFrame, content: Sequence[str], key: str) -> DataFrame:
     """Content sent under several ids, with the smallest of them as ``first_id``."""
     return (df.groupBy(*content).agg(F.min(key).alias("first_id"), F.max(key).alias("last_id"))
@@ -78,6 +98,7 @@ def resent_content(df: DataFrame, content: Sequence[str], key: str) -> DataFrame
 class Findings:
     """What is wrong with one table, apart from what each row shows by itself."""
 
+    repeated: DataFrame
     conflicts: DataFrame
     dangling: Mapping[str, DataFrame]
     resent: DataFrame | None = None
@@ -92,7 +113,7 @@ def judged_rows(df: DataFrame, keys: Sequence[str], findings: Findings, rules: S
     rules behind them.
     """
     columns = df.columns
-    rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = different_rows(df, findings.repeated)
     rows = rows.join(findings.conflicts.select(*keys, F.lit(True).alias("_conflict")), list(keys), "left")
     resent = F.lit(False)
     if findings.resent is not None:
@@ -138,6 +159,7 @@ def curate(store: TableStore, model: Model, parallel_jobs: int = 8) -> tuple[Dat
     found = {f"conflict_{name}": conflicting_keys(df, KEYS[name]) for name, df in tables.items()}
     found |= {f"resent_{name}": resent_content(tables[name], columns, KEYS[name][0])
               for name, columns in CONTENT.items()}
+    found |= {f"repeated_{name}": repeated_hashes(df) for name, df in tables.items()}
     found["dangling_references"] = dangling_references(tables, FOREIGN_KEYS + OUTREACH_KEYS)
 
     def write_finding(name: str) -> Written:
@@ -153,7 +175,7 @@ def curate(store: TableStore, model: Model, parallel_jobs: int = 8) -> tuple[Dat
         references = read("dangling_references").where(F.col("child") == name)
         judged = judged_rows(
             tables[name], KEYS[name], Findings(
-                read(f"conflict_{name}"),
+                read(f"repeated_{name}"), read(f"conflict_{name}"),
                 {fk.column: references.where(F.col("column") == fk.column)
                  for fk in FOREIGN_KEYS + OUTREACH_KEYS if fk.child == name},
                 read(f"resent_{name}") if name in CONTENT else None),
@@ -161,7 +183,8 @@ def curate(store: TableStore, model: Model, parallel_jobs: int = 8) -> tuple[Dat
         return _write_split(store, name, judged, run_id)
 
     split_tables = dict(zip(tables, in_parallel(split, tables, parallel_jobs), strict=True))
-    written = [*findings.values(), *(w for _, parts in split_tables.values() for w in parts)]
+    lasting = [w for name, w in findings.items() if not name.startswith("repeated_")]  # hashes tell a reader nothing
+    written = [*lasting, *(w for _, parts in split_tables.values() for w in parts)]
     store.commit(run_id, written)
     return store.spark.createDataFrame(
         [(name, counts["row_count"], counts["row_count"] - counts["kept"], counts["quarantined"],

@@ -8,6 +8,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffmart.plans import curation, trends
 from staffmart.sources.loader import load_model
@@ -137,3 +138,15 @@ def test_curated_figures_stand_beside_delivered_ones(spark, store_root):
     assert rows[DAY, "total_spend_usd"] == (Decimal("2.5"), Decimal("2.5"), 0)
     assert rows[None, "total_spend_usd"] == (4, None, None)
     assert (DAY, "offer_accept_rate") not in rows
+
+
+def test_only_repeated_rows_are_shuffled_as_a_whole(spark):
+    rows = [("a", None, 1), (None, "a", 1), ("a", None, 1), ("b", "c", 2), ("b", "c", 3), (None, None, None)]
+    table = spark.createDataFrame(rows, "k string, v string, n int")
+    repeated = spark.createDataFrame(curation.repeated_hashes(table).collect(), "_row bigint")
+    assert repeated.count() == 1
+    found = curation.different_rows(table, F.broadcast(repeated))
+    assert {tuple(r) for r in found.collect()} == {(*r, rows.count(r)) for r in rows} and found.count() == 5
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange" not in plan[:plan.index("LeftAnti")]
+    assert [tuple(r) for r in curation.conflicting_keys(table, ["k"]).collect()] == [("b", 2)]
